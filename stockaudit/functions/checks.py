@@ -109,3 +109,15 @@ def valuation_mismatch(
     grid: str | Column = "grid_value", valuation: str | Column = "valuation_type"
 ) -> Column:
     return not_ends_with(grid, valuation)
+
+
+def ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive ``datetime``, independent of the
+    session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, rounded down."""
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")

@@ -172,3 +172,28 @@ def checks_sql(snap: str) -> str:
     """SQL adding the checks to every line of relation ``snap``."""
     cols = ", ".join(f"{CHECKS_SQL_COLUMNS[c]} AS {c}" for c in CHECK_COLUMNS)
     return f"SELECT {_DIMS_SQL}, {cols} FROM {snap}"
+
+BATCH_CHECKS_PER_ROW_SQL = f"WITH snap AS ({{snapshot}}) {checks_sql('snap')}"
+
+NUMERIC_BATCHES_SQL = """
+WITH snap AS ({snapshot})
+SELECT batch, COUNT(*) AS line_count FROM snap
+WHERE regexp_full_match(batch, '[0-9]+') GROUP BY batch
+"""
+
+INVALID_BATCH_REASONS_SQL = f"""
+WITH snap AS ({{snapshot}}), checked AS ({checks_sql('snap')})
+SELECT sales_org, is_numeric, has_space, suffix_mismatch, COUNT(*) AS lines
+FROM checked WHERE invalid GROUP BY ALL
+"""
+
+
+def _with_snapshot(sql: str) -> str:
+    from stockaudit.operators.snapshot import STOCK_SNAPSHOT_SQL
+
+    return sql.replace("{snapshot}", STOCK_SNAPSHOT_SQL)
+
+
+BATCH_CHECKS_PER_ROW_SQL = _with_snapshot(BATCH_CHECKS_PER_ROW_SQL)
+NUMERIC_BATCHES_SQL = _with_snapshot(NUMERIC_BATCHES_SQL)
+INVALID_BATCH_REASONS_SQL = _with_snapshot(INVALID_BATCH_REASONS_SQL)

@@ -140,3 +140,6 @@ SELECT * FROM report"""
 
 BATCH_QUALITY_REPORT_SQL = report_sql()
 BATCH_QUALITY_REPORT_DUPLICATE_MODE_SQL = report_sql(mode="duplicate")
+BATCH_QUALITY_REPORT_FILTERED_SQL = report_sql("material_type = 'PROD' AND sales_org = 'ES10'")
+AUDIT_ONE_MATERIAL_SQL = report_sql("material = '000000000000771204'")
+BATCH_QUALITY_REPORT_AS_OF_SQL = report_sql("extracted_at < TIMESTAMP '2025-07-01 00:00:00'")

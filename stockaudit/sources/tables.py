@@ -90,3 +90,20 @@ def rule_labels(catalogue: DataFrame, group: str = BATCH_RULE_GROUP) -> DataFram
         trim_spaces("rule_code").alias("rule_code"),
         trim_spaces("rule_label").alias("rule_label"),
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+
+ALLOWED_CATEGORIES_CLEAN_SQL = """
+SELECT trim(sales_org, ' ') AS sales_org, trim(stock_category, ' ') AS stock_category
+FROM stock_categories
+"""
+
+BATCH_RULE_LABELS_SQL = """
+SELECT trim(rule_code, ' ') AS rule_code, trim(rule_label, ' ') AS rule_label
+FROM rule_catalogue WHERE rule_group = 'LOTE'
+"""
+
+STOCK_FOR_TYPE_AND_ORG_SQL = """
+SELECT * FROM batch_stock WHERE material_type = 'TRAD' AND sales_org = 'MX10'
+"""
