@@ -190,7 +190,7 @@ def rule5_slot_with_several_batches(spark, folder):
 
 def rule6_missing_allowed_category(spark, folder):
     t = Tables(spark, folder)
-    return R.rule6_missing_allowed_category(t.snapshot, t.allowed)
+    return R.rule6_missing_allowed_category(t.snapshot, t.allowed, rows=t.stock)
 
 
 def rule7_valuation_mismatch(spark, folder):

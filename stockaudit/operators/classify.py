@@ -57,60 +57,86 @@ def with_slot_key(df: DataFrame) -> DataFrame:
     return df.withColumn("slot_key", X.slot_key())
 
 
-def several_batch_slots(
-    lines: DataFrame, population: Column | None = None, keys: list[str] | None = None
-) -> DataFrame:
-    """Slot keys (non-NULL) whose lines in ``population`` carry more than one
-    distinct batch value, a NULL batch counting as a value of its own.
-
-    Distinctness is decided by comparing the smallest and largest batch per
-    slot; wrapping the batch in a struct makes NULL an ordinary value. This is
-    a plain aggregate with a map-side partial step, so a slot holding a large
-    share of all lines still sends only one partial row per task.
-    Expects a ``slot_key`` column.
+def slot_stats(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per non-NULL slot key: ``crowded`` (more than one distinct batch value
+    over all lines) and, for each classifier, ``multi_<mode>`` (more than
+    one distinct batch value among the slot's valid, unblocked lines). A
+    NULL batch counts as a value of its own.
+
+    ``rows`` may be raw postings or snapshot lines: every posting belongs to
+    one line and all checks used here depend only on a line's text columns,
+    so both give the same sets. Reading raw postings lets Spark pre-aggregate
+    instead of building the line sums again.
+
+    Two hash aggregates with map-side partial steps: distinct (slot, batch)
+    pairs with a flag per population, then per slot the number of pairs in
+    each population. Only distinct pairs are shuffled, so a slot holding a
+    third of all rows still sends one row per batch value and task.
     """
     keys = list(keys or [])
-    pop = lines if population is None else lines.where(population)
-    b = F.struct(F.col("batch"))
-    return (
-        pop.where(F.col("slot_key").isNotNull())
-        .groupBy(*keys, "slot_key")
-        .agg(F.min(b).alias("_lo"), F.max(b).alias("_hi"))
-        .where(F.col("_lo") != F.col("_hi"))
-        .select(*keys, "slot_key")
+    cols = check_columns()
+    unblocked = X.is_true(X.is_unblocked("deletion_flag"))
+    keyed = X.all_not_null(BATCH_KEY)
+    format_valid = ~(X.is_true(cols["invalid"]) & keyed)
+    spaced_or_numeric = X.is_true(cols["is_numeric"] | cols["has_space"]) & keyed
+    populations = {
+        "fmt": unblocked & format_valid,
+        "unb": unblocked,
+        "dup": unblocked & ~spaced_or_numeric,
+    }
+    pairs = (
+        rows.select(*keys, X.slot_key().alias("slot_key"), *BATCH_KEY, "deletion_flag")
+        .where(F.col("slot_key").isNotNull())
+        .groupBy(*keys, "slot_key", "batch")
+        .agg(*[F.max(F.when(cond, 1).otherwise(0)).alias(f"_{n}") for n, cond in populations.items()])
     )
-
-
-def mark_slots(lines: DataFrame, slots: DataFrame, flag: str, keys: list[str] | None = None) -> DataFrame:
-    """Add boolean ``flag``: the line's slot is among ``slots``."""
-    keys = list(keys or [])
-    marked = slots.withColumn(flag, F.lit(True))
-    return lines.join(marked, [*keys, "slot_key"], "left").withColumn(
-        flag, X.is_true(F.col(flag))
+    counts = pairs.groupBy(*keys, "slot_key").agg(
+        F.count(F.lit(1)).alias("_all"), *[F.sum(f"_{n}").alias(f"_{n}") for n in populations]
+    )
+    crowded = F.col("_all") > 1
+    return counts.select(
+        *keys,
+        "slot_key",
+        crowded.alias("crowded"),
+        (F.col("_fmt") > 1).alias(f"multi_{FORMAT_MODE}"),
+        F.when(crowded, F.col("_dup") > 1).otherwise(F.col("_unb") > 1).alias(f"multi_{DUPLICATE_MODE}"),
     )
 
 
-def classify(snap: DataFrame, mode: str = FORMAT_MODE, keys: list[str] | None = None) -> DataFrame:
-    """Add ``slot_key``, the checks, and the classifier's ``invalid_line`` and
-    ``valid_line`` flags (never NULL) to every line of ``snap``."""
+def classify(
+    snap: DataFrame,
+    mode: str = FORMAT_MODE,
+    keys: list[str] | None = None,
+    rows: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``slot_key``, the checks, the classifier's ``invalid_line`` and
+    ``valid_line`` flags and the rule 5 mark ``multi_batch_slot`` (all never
+    NULL) to every line of ``snap``.
+
+    Slot facts come from ``rows`` (the raw postings behind ``snap``, or
+    ``snap`` itself when not given) and are attached with one join on the
+    slot key; the planner broadcasts the slot table when it is small at run
+    time and otherwise sort-merges, splitting skewed slots.
+    """
     if mode not in MODES:
         raise ValueError(f"unknown classifier mode {mode!r}; expected one of {MODES}")
     keys = list(keys or [])
     cols = check_columns()
-    df = with_slot_key(snap).withColumns(
-        {c: cols[c] for c in ("is_numeric", "has_space", "blocked", "has_stock", "no_stock")}
+    stats = slot_stats(snap if rows is None else rows, keys).select(
+        *keys, "slot_key", "crowded", F.col(f"multi_{mode}").alias("multi_batch_slot")
+    )
+    df = (
+        with_slot_key(snap)
+        .withColumns({c: cols[c] for c in ("is_numeric", "has_space", "blocked", "has_stock", "no_stock")})
+        .withColumn("unblocked", X.is_unblocked("deletion_flag"))
+        .join(stats, [*keys, "slot_key"], "left")
+        .withColumns({c: X.is_true(F.col(c)) for c in ("crowded", "multi_batch_slot")})
     )
-    df = df.withColumn("unblocked", X.is_unblocked("deletion_flag"))
     if mode == FORMAT_MODE:
-        df = df.withColumn("invalid_line", X.is_true(cols["invalid"]))
+        invalid = X.is_true(cols["invalid"])
     else:
-        crowded = several_batch_slots(df, None, keys)
-        df = mark_slots(df, crowded, "_crowded_slot", keys)
-        df = df.withColumn(
-            "invalid_line",
-            F.col("_crowded_slot") & X.is_true(F.col("is_numeric") | F.col("has_space")),
-        ).drop("_crowded_slot")
-    return df.withColumn(
+        invalid = F.col("crowded") & X.is_true(F.col("is_numeric") | F.col("has_space"))
+    return df.withColumn("invalid_line", invalid).withColumn(
         "valid_line", ~(F.col("invalid_line") & X.all_not_null(BATCH_KEY))
     )
 

@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import checks as X
 from stockaudit.functions.joins import bounded_broadcast
-from stockaudit.operators.classify import (
-    FORMAT_MODE,
-    classify,
-    mark_slots,
-    several_batch_slots,
-    with_slot_key,
-)
+from stockaudit.operators.classify import FORMAT_MODE, classify, with_slot_key
 from stockaudit.schema import BATCH_LEVEL_DIMS, DIMS
 
 
@@ -76,17 +70,10 @@ def slot_population() -> Column:
     return F.col("valid_line") & X.is_true(F.col("unblocked"))
 
 
-def multi_batch_slots(classified: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Slots holding more than one valid, unblocked batch value."""
-    return several_batch_slots(classified, slot_population(), keys)
-
-
 def rule5_slot_with_several_batches(snap: DataFrame, mode: str = FORMAT_MODE) -> DataFrame:
     """Every line of a slot holding more than one valid, unblocked batch;
     the reported lines may be of any validity, flag or stock."""
-    classified = classify(snap, mode)
-    slots = multi_batch_slots(classified)
-    return classified.join(slots, "slot_key", "left_semi").select(*DIMS)
+    return _classified_rule(snap, "5", mode)
 
 
 def slot_batch_pairs(snap: DataFrame, mode: str = FORMAT_MODE) -> DataFrame:
@@ -114,30 +101,63 @@ def distinct_allowed(allowed: DataFrame) -> DataFrame:
     return bounded_broadcast(allowed.select("sales_org", "stock_category").distinct())
 
 
+def allowed_per_org(allowed: DataFrame) -> DataFrame:
+    """Distinct allowed categories collected per sales organisation; a
+    configuration-sized table, broadcast after a size check."""
+    return bounded_broadcast(
+        allowed.select("sales_org", "stock_category").distinct()
+        .where(F.col("sales_org").isNotNull())
+        .groupBy("sales_org")
+        .agg(F.collect_list("stock_category").alias("_allowed"))
+    )
+
+
 def rule6_missing_allowed_category(
-    snap: DataFrame, allowed: DataFrame, keys: list[str] | None = None
+    snap: DataFrame,
+    allowed: DataFrame,
+    keys: list[str] | None = None,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """For every material, plant and grid value, the allowed categories of
     its sales organisation in which the material has no line in any plant.
 
-    The expected combinations are de-duplicated before the fan-out over the
-    (small, broadcast) allowed list; the anti join then runs against the
-    distinct coverage keys of the snapshot. NULLs never match, so a NULL grid
-    value or a NULL allowed category is always reported.
+    One aggregate per (material, sales organisation, grid value) collects
+    the (material type, plant) pairs and the stock categories present; both
+    sets are bounded by the small domains of plants, types and categories,
+    not by the number of rows, and Spark builds them partially before the
+    shuffle. The allowed categories of the organisation (broadcast) minus
+    the present ones, times the (type, plant) pairs, are the missing rows.
+    NULLs never match: a NULL grid value or a NULL allowed category is always
+    reported. ``rows`` (raw postings) may stand in for ``snap``; the result
+    is the same.
     """
     keys = list(keys or [])
-    expected = (
-        snap.select(*keys, "material", "material_type", "sales_org", "plant", "grid_value")
-        .distinct()
-        .join(distinct_allowed(allowed), "sales_org")
+    src = snap if rows is None else rows
+    coverage = src.groupBy(*keys, "material", "sales_org", "grid_value").agg(
+        F.collect_set(F.struct("material_type", "plant")).alias("_where"),
+        F.collect_set("stock_category").alias("_present"),
+    )
+    missing = F.filter(
+        "_allowed",
+        lambda c: ~X.is_true(
+            F.col("grid_value").isNotNull() & F.exists("_present", lambda p: p == c)
+        ),
     )
-    present = snap.select(*keys, "material", "sales_org", "grid_value", "stock_category").distinct()
-    missing = expected.join(
-        present, [*keys, "material", "sales_org", "grid_value", "stock_category"], "left_anti"
+    expanded = (
+        coverage.join(allowed_per_org(allowed), "sales_org")
+        .select(*keys, "material", "sales_org", "grid_value", "_where",
+                F.explode(missing).alias("stock_category"))
+        .select(*keys, "material", "sales_org", "grid_value", "stock_category",
+                F.explode("_where").alias("_w"))
     )
-    return missing.select(
+    return expanded.select(
         *keys,
-        *[F.lit("").alias(c) if c in BATCH_LEVEL_DIMS else F.col(c) for c in DIMS],
+        *[
+            F.lit("").alias(c) if c in BATCH_LEVEL_DIMS
+            else F.col(f"_w.{c}").alias(c) if c in ("material_type", "plant")
+            else F.col(c)
+            for c in DIMS
+        ],
     )
 
 
@@ -166,15 +186,9 @@ def rule8_category_not_allowed(snap: DataFrame, allowed: DataFrame) -> DataFrame
     return snap.join(distinct_allowed(allowed), ["sales_org", "stock_category"], "left_anti").select(*DIMS)
 
 
-def mark_multi_batch_slots(classified: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Add ``multi_batch_slot`` to classified lines."""
-    return mark_slots(classified, multi_batch_slots(classified, keys), "multi_batch_slot", keys)
-
-
 __all__ = [
     "line_rule_conditions",
     "mark_allowed",
-    "mark_multi_batch_slots",
     "rule1_invalid_unblocked_empty",
     "rule2_invalid_blocked_with_stock",
     "rule3_invalid_unblocked_with_stock",

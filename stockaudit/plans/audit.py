@@ -27,7 +27,6 @@ from stockaudit.operators.classify import FORMAT_MODE, classify
 from stockaudit.operators.rules import (
     line_rule_conditions,
     mark_allowed,
-    mark_multi_batch_slots,
     rule6_missing_allowed_category,
 )
 from stockaudit.operators.snapshot import stock_snapshot
@@ -45,19 +44,20 @@ def audit_findings(
     allowed: DataFrame,
     mode: str = FORMAT_MODE,
     keys: list[str] | None = None,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """All findings of the eight rules: ``keys``, DIMS and ``rule_code``,
-    one row per (line, code)."""
+    one row per (line, code). ``rows``, the raw postings behind ``snap``,
+    lets the slot and coverage aggregates read postings directly."""
     keys = list(keys or [])
-    lines = classify(snap, mode, keys)
-    lines = mark_multi_batch_slots(lines, keys)
+    lines = classify(snap, mode, keys, rows)
     lines = mark_allowed(lines, allowed)
     conds = line_rule_conditions()
     codes = F.array_compact(
         F.array(*[F.when(cond, F.lit(code)) for code, cond in sorted(conds.items())])
     )
     per_line = lines.select(*keys, *DIMS, F.explode(codes).alias("rule_code"))
-    missing = rule6_missing_allowed_category(snap, allowed, keys).withColumn(
+    missing = rule6_missing_allowed_category(snap, allowed, keys, rows).withColumn(
         "rule_code", F.lit("6")
     )
     return per_line.unionByName(missing)
@@ -88,9 +88,12 @@ def report_from_snapshot(
     catalogue: DataFrame,
     mode: str = FORMAT_MODE,
     keys: list[str] | None = None,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
+    """The labelled report for the lines of ``snap`` (``rows``: the raw
+    postings behind it, if at hand)."""
     allowed = allowed_categories(categories)
-    findings = audit_findings(snap, allowed, mode, keys)
+    findings = audit_findings(snap, allowed, mode, keys, rows)
     return label_and_count(findings, rule_labels(catalogue), keys)
 
 
@@ -113,7 +116,7 @@ def batch_quality_report(
     ``'duplicate'`` (numeric or spaced in a slot with several batches).
     """
     rows = filter_material(scan_stock(stock, material_type, sales_org), material)
-    return report_from_snapshot(stock_snapshot(rows), categories, catalogue, mode)
+    return report_from_snapshot(stock_snapshot(rows), categories, catalogue, mode, rows=rows)
 
 
 # Reference SQL (DuckDB dialect), used by the tests.
