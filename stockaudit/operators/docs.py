@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockaudit.operators.relational import first_rows
 from stockaudit.schema import TARGET_AMOUNT_TYPE, TARGET_WIDTHS
 
 TARGET_COLUMNS = ["doc_id", "doc_date", "sales_org", "amount"]
@@ -104,7 +105,7 @@ def doc_totals_per_org_month(docs: DataFrame) -> DataFrame:
 def first_docs(docs: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows by document id, then change time. Spark keeps a
     top-n per partition and merges them, so nothing is fully sorted."""
-    return docs.select(*DOC_COLUMNS).orderBy("doc_id", "changed_at").limit(n)
+    return first_rows(docs, DOC_COLUMNS, n, ["doc_id", "changed_at"])
 
 
 def doc_load_reconciliation(loaded: DataFrame, docs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stockaudit.functions import checks as X
 from stockaudit.functions.joins import bounded_broadcast
 from stockaudit.operators.classify import FORMAT_MODE, classify, with_slot_key
+from stockaudit.operators.relational import project_dimensions, unmatched_reference
 from stockaudit.schema import BATCH_LEVEL_DIMS, DIMS
 
 
@@ -183,7 +184,7 @@ def mark_allowed(lines: DataFrame, allowed: DataFrame) -> DataFrame:
 
 def rule8_category_not_allowed(snap: DataFrame, allowed: DataFrame) -> DataFrame:
     """Lines whose stock category is not allowed for their organisation."""
-    return snap.join(distinct_allowed(allowed), ["sales_org", "stock_category"], "left_anti").select(*DIMS)
+    return project_dimensions(unmatched_reference(snap, allowed, ["sales_org", "stock_category"]))
 
 
 __all__ = [

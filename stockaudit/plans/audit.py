@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit.functions.joins import bounded_broadcast
 from stockaudit.operators.classify import FORMAT_MODE, classify
+from stockaudit.operators.relational import count_findings, label_findings, tag_findings
 from stockaudit.operators.rules import (
     line_rule_conditions,
     mark_allowed,
@@ -65,7 +65,7 @@ def audit_findings(
 
 def tagged_findings(snap: DataFrame, allowed: DataFrame, mode: str = FORMAT_MODE) -> DataFrame:
     """Findings tagged with their rule code and a measure of 1."""
-    return audit_findings(snap, allowed, mode).withColumn("measure", F.lit(1))
+    return tag_findings(audit_findings(snap, allowed, mode), F.col("rule_code"))
 
 
 def label_and_count(
@@ -74,12 +74,7 @@ def label_and_count(
     """Pair each finding with every catalogue row of its code (findings
     without one are dropped) and count pairs per line and label: codes that
     share a label merge, a repeated catalogue row counts twice."""
-    keys = list(keys or [])
-    return (
-        findings.join(bounded_broadcast(labels.select("rule_code", "rule_label")), "rule_code")
-        .groupBy(*keys, *DIMS, "rule_label")
-        .agg(F.count(F.lit(1)).alias("finding_count"))
-    )
+    return count_findings(label_findings(findings, labels), keys)
 
 
 def report_from_snapshot(
