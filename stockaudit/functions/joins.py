@@ -21,3 +21,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers: a reliable checkpoint in the
+    session's checkpoint folder, which also cuts the lineage so a lost
+    executor does not recompute the inputs. Without a checkpoint folder the
+    plan is returned unchanged and each consumer recomputes it."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

@@ -30,7 +30,8 @@ from stockaudit.operators.rules import (
     rule6_missing_allowed_category,
 )
 from stockaudit.operators.snapshot import stock_snapshot
-from stockaudit.schema import DIMS
+from stockaudit.functions.joins import BROADCAST_MAX_ROWS
+from stockaudit.schema import DIMS, RULE_CODES
 from stockaudit.sources.tables import (
     allowed_categories,
     filter_material,
@@ -68,13 +69,40 @@ def tagged_findings(snap: DataFrame, allowed: DataFrame, mode: str = FORMAT_MODE
     return tag_findings(audit_findings(snap, allowed, mode), F.col("rule_code"))
 
 
+def labels_one_to_one(labels: DataFrame, codes: list[str] = RULE_CODES) -> bool:
+    """Whether every rule code has at most one catalogue row and no two codes
+    share a label. Then each finding gets at most one label, different codes
+    of a line get different labels, and every count is 1. Decided on the
+    catalogue alone (a configuration table, size-checked first), so it costs
+    one tiny job."""
+    rows = labels.where(F.col("rule_code").isin(codes))
+    if rows.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
+        return False
+    stats = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("rule_code").alias("codes"),
+        F.count_distinct("rule_label").alias("labels"),
+        F.max(F.col("rule_label").isNull().cast("int")).alias("null_label"),
+    ).first()
+    return stats["n"] == stats["codes"] == stats["labels"] and not stats["null_label"]
+
+
 def label_and_count(
     findings: DataFrame, labels: DataFrame, keys: list[str] | None = None
 ) -> DataFrame:
     """Pair each finding with every catalogue row of its code (findings
     without one are dropped) and count pairs per line and label: codes that
-    share a label merge, a repeated catalogue row counts twice."""
-    return count_findings(label_findings(findings, labels), keys)
+    share a label merge, a repeated catalogue row counts twice.
+
+    When the catalogue maps codes to labels one to one, (line, label) pairs
+    are already unique, so the count is the constant 1 and the findings are
+    not shuffled again; otherwise they are aggregated per line and label.
+    """
+    labelled = label_findings(findings, labels)
+    if labels_one_to_one(labels):
+        keys = list(keys or [])
+        return labelled.select(*keys, *DIMS, "rule_label", F.lit(1).cast("long").alias("finding_count"))
+    return count_findings(labelled, keys)
 
 
 def report_from_snapshot(

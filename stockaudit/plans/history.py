@@ -4,6 +4,8 @@ Several points in time are computed in one job: every line's postings are
 summed per month, a running total per line (a window over at most a few dozen
 monthly rows) gives the line's sums at each later month, and the audit runs
 with the point in time as an extra leading key of every grouping and join.
+The per-time snapshots feed three branches of the audit, so they are
+checkpointed once instead of being recomputed by each.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.functions.checks import ntz
+from stockaudit.functions.joins import materialize
 from stockaudit.operators.classify import FORMAT_MODE
 from stockaudit.operators.snapshot import stock_snapshot
 from stockaudit.plans.audit import batch_quality_report, report_from_snapshot
@@ -114,7 +117,7 @@ def finding_trend_monthly(
 ) -> DataFrame:
     """Findings and report rows per rule label at every month start from
     ``first`` to ``last``, each from the feed as extracted by then."""
-    snaps = snapshots_at_month_starts(stock, first, last)
+    snaps = materialize(snapshots_at_month_starts(stock, first, last))
     report = report_from_snapshot(snaps, categories, catalogue, keys=["cutoff"])
     return report.groupBy("cutoff", "rule_label").agg(
         F.sum("finding_count").alias("findings"), F.count(F.lit(1)).alias("lines")
@@ -130,7 +133,7 @@ def finding_changes_between(
 ) -> DataFrame:
     """Report rows (line and label) present at only one of two cutoffs:
     'new' if only at ``after``, 'resolved' if only at ``before``."""
-    snaps = snapshots_at(stock, [before, after])
+    snaps = materialize(snapshots_at(stock, [before, after]))
     report = report_from_snapshot(snaps, categories, catalogue, keys=["cutoff"])
     seen = report.groupBy(*DIMS, "rule_label").agg(
         F.max(F.col("cutoff") == ntz(before)).alias("_a"),

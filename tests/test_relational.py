@@ -38,3 +38,13 @@ def test_union_and_first_rows(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "n int")
     assert rows(RL.first_rows(df, ["n"], 2, ["n"])) == [(1,), (2,)]
     assert RL.first_rows(df, ["n"], 2).count() == 2
+
+
+def test_recommended_settings_scale_with_input():
+    from stockaudit.session import recommended_settings
+
+    small = recommended_settings(10 * 2**20, 8)
+    big = recommended_settings(100 * 2**40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
