@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit.functions import checks as X
+from stockaudit.functions.joins import materialize
 from stockaudit.operators.snapshot import stock_redelivery_dedup
 
 # A posting is late when it reaches the feed more than this after posting.
@@ -90,12 +91,11 @@ def heavy_slots(snap: DataFrame, share: float = 0.01) -> DataFrame:
     slot, are checkpointed so that the grand total and the filter read them
     once; the total comes back to the driver as one number.
     """
-    counts = (
+    counts = materialize(
         snap.select(X.slot_key().alias("slot_key"))
         .where(F.col("slot_key").isNotNull())
         .groupBy("slot_key")
         .agg(F.count(F.lit(1)).alias("lines_est"))
-        .checkpoint()
     )
     total = counts.agg(F.sum("lines_est")).first()[0] or 0
     return counts.where(F.col("lines_est") >= F.lit(share * total))
