@@ -115,15 +115,22 @@ def classify(
 
     Slot facts come from ``rows`` (the raw postings behind ``snap``, or
     ``snap`` itself when not given) and are attached with one join on the
-    slot key; the planner broadcasts the slot table when it is small at run
-    time and otherwise sort-merges, splitting skewed slots.
+    slot key. Only flagged slots take part, so the joined side is small; the
+    planner broadcasts it when it is small at run time and otherwise
+    sort-merges, splitting skewed slots. In format mode ``crowded`` is only
+    set for slots that are also flagged for rule 5, since it is not used
+    there.
     """
     if mode not in MODES:
         raise ValueError(f"unknown classifier mode {mode!r}; expected one of {MODES}")
     keys = list(keys or [])
     cols = check_columns()
-    stats = slot_stats(snap if rows is None else rows, keys).select(
-        *keys, "slot_key", "crowded", F.col(f"multi_{mode}").alias("multi_batch_slot")
+    # Only slots with a fact set are kept (a line whose slot is absent gets
+    # FALSE), which shrinks the joined side to the few flagged slots.
+    stats = (
+        slot_stats(snap if rows is None else rows, keys)
+        .select(*keys, "slot_key", "crowded", F.col(f"multi_{mode}").alias("multi_batch_slot"))
+        .where(F.col("multi_batch_slot") | (F.col("crowded") & F.lit(mode == DUPLICATE_MODE)))
     )
     df = (
         with_slot_key(snap)
