@@ -119,7 +119,10 @@ def classify(
     planner broadcasts it when it is small at run time and otherwise
     sort-merges, splitting skewed slots. In format mode ``crowded`` is only
     set for slots that are also flagged for rule 5, since it is not used
-    there.
+    there. Lines without a slot key stay in the join: splitting them off would
+    push the filter below the line sums and scan the postings a second time,
+    while adaptive execution already splits the one partition they share when
+    it is large.
     """
     if mode not in MODES:
         raise ValueError(f"unknown classifier mode {mode!r}; expected one of {MODES}")
