@@ -2,12 +2,13 @@
 
 Stages::
 
-    stock --filter--> --sum per line--> snapshot --classify--> lines + flags
-        lines --(left join, broadcast)-- allowed categories  -> rule 8 mark
-        lines --(aggregate per slot, join back)--            -> rule 5 mark
-        lines --> array of rule codes --explode-->            \
-        snapshot --(distinct, fan-out, anti join)--> rule 6 ---+--> findings
-    findings --(join, broadcast)-- catalogue labels --count per line+label--> report
+    postings --filter--> --sum per line (partial + final)--> lines
+    postings --distinct (slot, batch) pairs--> counts per slot --+
+    lines --classify--(left join: flagged slots only)------------+--> rules 1-5, 7
+    lines --(left join, broadcast)-- allowed categories ------------> rule 8
+    lines --array of rule codes--explode------------------------------------+
+    postings --sets per (material, org, grid)--(broadcast allowed)--> rule 6 +--> findings
+    findings --(join, broadcast)-- catalogue labels --count per line and label--> report
 
 Seven rules are flags on one snapshot row, so the snapshot is scanned once
 for them and exploded into one finding per code; only rule 6 makes new rows.
