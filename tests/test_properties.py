@@ -77,7 +77,9 @@ def test_splitting_a_quantity_changes_nothing(spark, rows, pick):
     if row["qty_01"] is None:
         return
     half = dict(row, qty_01=row["qty_01"] - Decimal(1))
-    rest = dict(row, qty_01=Decimal(1), qty_13=Decimal(0))
+    # The extra row adds 1 to qty_01 and nothing to qty_13 (NULL is skipped
+    # by the sum, while 0 would turn an all-NULL bucket into 0).
+    rest = dict(row, qty_01=Decimal(1), qty_13=None)
     split_rows = [r for i, r in enumerate(rows) if i != pick % len(rows)] + [half, rest]
     stock_a, snap_a, allowed = build(spark, rows)
     stock_b, snap_b, _ = build(spark, split_rows)
