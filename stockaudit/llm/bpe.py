@@ -175,15 +175,20 @@ def vocabulary_path(path: str | None = None) -> str:
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) as ``doc_id`` and ``ids``; a null text has
-    no ids. ``path`` names the vocabulary file on every node."""
+    """``docs`` (``doc_id``, ``text``) as ``doc_id``, ``ids``, and ``lossless``:
+    whether decoding gives the text again. A null text has no ids. ``path`` names
+    the vocabulary file on every node."""
     path = vocabulary_path(path)
 
-    @F.pandas_udf("array<int>")
-    def encoded(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: codec(path).encode(t or ""))
+    @F.pandas_udf("ids array<int>, lossless boolean")
+    def encoded(text: pd.Series) -> pd.DataFrame:
+        own, rows = codec(path), []
+        for t in text:
+            ids = own.encode(t or "")
+            rows.append((ids, "".join(own.decode(ids)) == (t or "")))
+        return pd.DataFrame(rows, columns=["ids", "lossless"])
 
-    return docs.select("doc_id", encoded("text").alias("ids"))
+    return docs.select("doc_id", encoded("text").alias("encoded")).select("doc_id", "encoded.*")
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:

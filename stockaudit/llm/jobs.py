@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockaudit.llm import bpe, language, mixing, repetition, topk
+from stockaudit.llm import bpe, language, mixing, near_copies, passages, pii, repetition, topk
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -35,3 +35,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded."""
     return bpe.round_trip_digests(read(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    docs = read(spark, folder, "documents")
+    return pii.find_personal_data(docs, pii.train(docs))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return near_copies.similar_documents(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with earlier ones."""
+    return passages.shared_passages(read(spark, folder, "documents"))
