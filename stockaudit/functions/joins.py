@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest lookup (in rows) that is shipped whole to every task. Configuration
@@ -23,11 +25,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A local session without one gets a
+    temporary folder; on a cluster ``spark.checkpoint.dir`` must name shared
+    storage."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers: a reliable checkpoint in the
     session's checkpoint folder, which also cuts the lineage so a lost
-    executor does not recompute the inputs. Without a checkpoint folder the
-    plan is returned unchanged and each consumer recomputes it."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    executor does not recompute the inputs."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
