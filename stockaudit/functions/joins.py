@@ -1,29 +1,10 @@
-"""Join helpers."""
+"""Shared intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup (in rows) that is shipped whole to every task. Configuration
-# tables hold a few dozen rows; anything beyond this is joined by shuffle.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most
-    ``max_rows`` rows; otherwise leave the join strategy to the planner
-    (sort-merge or shuffled hash, with adaptive skew handling).
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. A local session without one gets a

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockaudit.operators import classify as C
 from stockaudit.operators import docs as D
 from stockaudit.operators import feed as FD
+from stockaudit.operators import retention
 from stockaudit.operators import rules as R
 from stockaudit.operators import snapshot as S
 from stockaudit.operators import summaries as SM
@@ -37,6 +38,7 @@ AS_OF_CUTOFF = dt.datetime(2025, 7, 1)
 CHANGES_FROM = dt.datetime(2025, 1, 1)
 CHANGES_TO = dt.datetime(2025, 7, 1)
 MERGE_CUTOFF = dt.datetime(2025, 7, 1)
+RETENTION_AS_OF = dt.datetime(2026, 1, 1)
 
 
 class Tables:
@@ -349,3 +351,18 @@ def first_docs(spark, folder):
 def doc_load_reconciliation(spark, folder):
     t = Tables(spark, folder)
     return D.doc_load_reconciliation(t.loaded_docs, t.sales_docs)
+
+
+def doc_history(spark, folder):
+    return D.doc_history(Tables(spark, folder).sales_docs)
+
+
+# Clean-up -----------------------------------------------------------------------------
+
+def reposting_worklist(spark, folder):
+    return SM.reposting_worklist(Tables(spark, folder).snapshot)
+
+
+def report_retention(spark, folder):
+    versions = spark.read.parquet(Tables(spark, folder).path("published_versions"))
+    return retention.report_retention(versions, RETENTION_AS_OF)

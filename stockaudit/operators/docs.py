@@ -3,7 +3,7 @@ latest versions, reconciliation with the loaded table and summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.operators.relational import first_rows
@@ -149,6 +149,25 @@ def doc_upsert_rows(loaded: DataFrame, docs: DataFrame) -> DataFrame:
     return kept.select(*TARGET_COLUMNS).unionByName(merged)
 
 
+def doc_history(docs: DataFrame) -> DataFrame:
+    """Validity periods of each document's values: a period is a run of
+    successive versions with equal date, organisation and amount (NULLs equal),
+    valid from its first version until the next period begins. Rows equal in
+    ``doc_id`` and ``changed_at`` count once."""
+    values = ["doc_date", "sales_org", "amount"]
+    versions = Window.partitionBy("doc_id").orderBy("changed_at")
+    state = F.struct(*values)
+    begins = F.row_number().over(versions) == 1
+    periods = (
+        docs.dropDuplicates(["doc_id", "changed_at"])
+        .withColumn("begins", begins | ~state.eqNullSafe(F.lag(state).over(versions)))
+        .where("begins")
+    )
+    return periods.select(
+        "doc_id", *values, F.col("changed_at").alias("valid_from"), F.lead("changed_at").over(versions).alias("valid_to")
+    )
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 
 _FITS_SQL = (
@@ -237,3 +256,14 @@ def target_rows_or_fail(docs: DataFrame) -> DataFrame:
     return as_target_rows(
         docs.withColumn("doc_id", F.when(problem.isNull(), F.col("doc_id")).otherwise(F.raise_error(message)))
     )
+
+DOC_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT doc_id, doc_date, sales_org, amount, changed_at FROM sales_docs),
+n AS (SELECT *, (SELECT max(b.changed_at) FROM v b WHERE b.doc_id = a.doc_id AND b.changed_at < a.changed_at) AS before
+      FROM v a),
+p AS (SELECT n.* FROM n LEFT JOIN v o ON o.doc_id = n.doc_id AND o.changed_at = n.before
+      WHERE o.doc_id IS NULL OR (n.doc_date, n.sales_org, n.amount) IS DISTINCT FROM (o.doc_date, o.sales_org, o.amount))
+SELECT doc_id, doc_date, sales_org, amount, changed_at AS valid_from,
+       (SELECT min(q.changed_at) FROM p q WHERE q.doc_id = p.doc_id AND q.changed_at > p.changed_at) AS valid_to
+FROM p
+"""

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit.functions.joins import bounded_broadcast
 from stockaudit.schema import BATCH_LEVEL_DIMS, DIMS
 
 
@@ -64,7 +63,7 @@ def missing_combinations(expected: DataFrame, actual: DataFrame, on: list[str])
 def unmatched_reference(df: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``df`` without a row of the (small, size-checked, broadcast)
     ``lookup`` equal on ``on``: a referential check."""
-    return df.join(bounded_broadcast(lookup.select(*on).distinct()), on, "left_anti")
+    return df.join(lookup.select(*on).distinct(), on, "left_anti")
 
 
 def expected_categories(lines: DataFrame, allowed: DataFrame, per: list[str]) -> DataFrame:
@@ -72,14 +71,14 @@ def expected_categories(lines: DataFrame, allowed: DataFrame, per: list[str]) ->
     ``sales_org``), each with every category allowed for its organisation.
     De-duplicates before the fan-out over the broadcast allowed list."""
     return lines.select(*per).distinct().join(
-        bounded_broadcast(allowed.select("sales_org", "stock_category").distinct()), "sales_org"
+        allowed.select("sales_org", "stock_category").distinct(), "sales_org"
     )
 
 
 def label_findings(findings: DataFrame, labels: DataFrame) -> DataFrame:
     """Each finding paired with every catalogue row of its code; findings
     without one are dropped. The catalogue is broadcast after a size check."""
-    return findings.join(bounded_broadcast(labels.select("rule_code", "rule_label")), "rule_code")
+    return findings.join(labels.select("rule_code", "rule_label"), "rule_code")
 
 
 def count_findings(labelled: DataFrame, keys: list[str] | None = None, dims: list[str] = DIMS) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit.functions import checks as X
-from stockaudit.functions.joins import bounded_broadcast
 from stockaudit.operators.classify import FORMAT_MODE, classify, with_slot_key
 from stockaudit.operators.relational import project_dimensions, unmatched_reference
 from stockaudit.schema import BATCH_LEVEL_DIMS, DIMS
@@ -98,19 +97,8 @@ def slots_with_several_batches(snap: DataFrame, mode: str = FORMAT_MODE) -> Data
 
 
 def distinct_allowed(allowed: DataFrame) -> DataFrame:
-    """Allowed pairs without repeats, broadcast after a size check."""
-    return bounded_broadcast(allowed.select("sales_org", "stock_category").distinct())
-
-
-def allowed_per_org(allowed: DataFrame) -> DataFrame:
-    """Distinct allowed categories collected per sales organisation; a
-    configuration-sized table, broadcast after a size check."""
-    return bounded_broadcast(
-        allowed.select("sales_org", "stock_category").distinct()
-        .where(F.col("sales_org").isNotNull())
-        .groupBy("sales_org")
-        .agg(F.collect_list("stock_category").alias("_allowed"))
-    )
+    """Allowed pairs without repeats."""
+    return allowed.select("sales_org", "stock_category").distinct()
 
 
 def rule6_missing_allowed_category(
@@ -122,43 +110,21 @@ def rule6_missing_allowed_category(
     """For every material, plant and grid value, the allowed categories of
     its sales organisation in which the material has no line in any plant.
 
-    One aggregate per (material, sales organisation, grid value) collects
-    the (material type, plant) pairs and the stock categories present; both
-    sets are bounded by the small domains of plants, types and categories,
-    not by the number of rows, and Spark builds them partially before the
-    shuffle. The allowed categories of the organisation (broadcast) minus
-    the present ones, times the (type, plant) pairs, are the missing rows.
+    The distinct places of each material meet the allowed pairs of their
+    organisation, and an anti join takes away the categories that are present.
     NULLs never match: a NULL grid value or a NULL allowed category is always
     reported. ``rows`` (raw postings) may stand in for ``snap``; the result
-    is the same.
+    is the same, and the distinct rows are reduced before they are shuffled.
     """
     keys = list(keys or [])
     src = snap if rows is None else rows
-    coverage = src.groupBy(*keys, "material", "sales_org", "grid_value").agg(
-        F.collect_set(F.struct("material_type", "plant")).alias("_where"),
-        F.collect_set("stock_category").alias("_present"),
-    )
-    missing = F.filter(
-        "_allowed",
-        lambda c: ~X.is_true(
-            F.col("grid_value").isNotNull() & F.exists("_present", lambda p: p == c)
-        ),
-    )
-    expanded = (
-        coverage.join(allowed_per_org(allowed), "sales_org")
-        .select(*keys, "material", "sales_org", "grid_value", "_where",
-                F.explode(missing).alias("stock_category"))
-        .select(*keys, "material", "sales_org", "grid_value", "stock_category",
-                F.explode("_where").alias("_w"))
+    covered = [*keys, "material", "sales_org", "grid_value", "stock_category"]
+    places = src.select(*keys, "material", "material_type", "sales_org", "plant", "grid_value").distinct()
+    missing = places.join(distinct_allowed(allowed), "sales_org").join(
+        src.select(*covered).distinct(), covered, "left_anti"
     )
-    return expanded.select(
-        *keys,
-        *[
-            F.lit("").alias(c) if c in BATCH_LEVEL_DIMS
-            else F.col(f"_w.{c}").alias(c) if c in ("material_type", "plant")
-            else F.col(c)
-            for c in DIMS
-        ],
+    return missing.select(
+        *keys, *[F.lit("").alias(c) if c in BATCH_LEVEL_DIMS else F.col(c) for c in DIMS]
     )
 
 
@@ -205,91 +171,92 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect). Written with joins, IN subqueries and a
-# distinct UNION, as the rules read when stated one by one, so that the tests
-# check the row-level rewrites used above instead of sharing them.
+# Reference SQL (DuckDB dialect). Every line is judged once, with windows for
+# what depends on other lines, and lists its codes; the tests compare it with
+# the joins and aggregates used above.
+
+LINE_FINDINGS_SQL = {
+    "1": "malformed AND deletion_flag <> 'X' AND {no_stock}",
+    "2": "malformed AND deletion_flag = 'X' AND {has_stock}",
+    "3": "malformed AND deletion_flag <> 'X' AND {has_stock}",
+    "4": "well_formed AND deletion_flag = 'X' AND {has_stock}",
+    "5": "slot_batches > 1",
+    "7": "NOT ends_with(grid_value, valuation_type)",
+    "8": "NOT category_allowed",
+}
+
 
 def rule_ctes(where: str = "TRUE", mode: str = FORMAT_MODE) -> str:
-    """A WITH clause defining ``snap``, ``invalid``, ``valid``, ``allowed``,
-    ``r1`` ... ``r8``, ``r7b`` and ``findings`` over the batch_stock rows that
-    satisfy ``where``."""
+    """A WITH clause over the batch_stock rows that satisfy ``where``: ``snap``,
+    ``allowed``, ``judged`` (each line with its checks) and ``findings``."""
     from stockaudit.operators.classify import CHECKS_SQL_COLUMNS as C
     from stockaudit.operators.snapshot import snapshot_sql
 
     dims = ", ".join(DIMS)
-    sdims = ", ".join(f"s.{c}" for c in DIMS)
-    key = "material || grid_value || stock_category"
-    if mode == FORMAT_MODE:
-        invalid = f"SELECT * FROM snap WHERE {C['invalid']}"
-    else:
-        invalid = f"""
-        SELECT * FROM snap
-        WHERE ({C['is_numeric']} OR {C['has_space']})
-          AND {key} IN (
-            SELECT k FROM (SELECT DISTINCT {key} AS k, batch FROM snap) p
-            WHERE k IS NOT NULL GROUP BY k HAVING COUNT(*) > 1)"""
-    pad = ", ".join(
-        f"'' AS {c}" if c in BATCH_LEVEL_DIMS else f"e.{c}" for c in DIMS
-    )
-    union = "\n    UNION ".join(
-        f"SELECT {dims}, '{i}' AS rule_code FROM r{i}" for i in range(1, 9)
+    doubtful = C["invalid"] if mode == FORMAT_MODE else f"({C['is_numeric']} OR {C['has_space']}) AND in_slot > 1"
+    codes = ", ".join(
+        f"CASE WHEN {condition.format(**C)} THEN '{code}' END" for code, condition in LINE_FINDINGS_SQL.items()
     )
+    absent = ", ".join(f"'' AS {c}" if c in BATCH_LEVEL_DIMS else c for c in DIMS)
+    any_batch = "DISTINCT coalesce('=' || batch, '')"
     return f"""
 WITH stock_rows AS (SELECT * FROM batch_stock WHERE {where}),
 snap AS ({snapshot_sql("stock_rows")}),
-invalid AS ({invalid}),
-valid AS (
-    SELECT s.* FROM snap s
-    LEFT JOIN (SELECT DISTINCT material, grid_value, stock_category, batch, 1 AS hit FROM invalid) i
-      ON s.material = i.material AND s.grid_value = i.grid_value
-     AND s.stock_category = i.stock_category AND s.batch = i.batch
-    WHERE i.hit IS NULL),
-allowed AS (
-    SELECT trim(sales_org, ' ') AS sales_org, trim(stock_category, ' ') AS stock_category
-    FROM stock_categories),
-r1 AS (SELECT {dims} FROM invalid WHERE deletion_flag <> 'X' AND {C['no_stock']}),
-r2 AS (SELECT {dims} FROM invalid WHERE deletion_flag = 'X' AND {C['has_stock']}),
-r3 AS (SELECT {dims} FROM invalid WHERE deletion_flag <> 'X' AND {C['has_stock']}),
-r4 AS (SELECT {dims} FROM valid WHERE deletion_flag = 'X' AND {C['has_stock']}),
-pairs AS (SELECT DISTINCT {key} AS slot_key, batch FROM valid WHERE deletion_flag <> 'X'),
-crowded AS (
-    SELECT slot_key, COUNT(*) AS batch_count FROM pairs
-    WHERE slot_key IS NOT NULL GROUP BY slot_key HAVING COUNT(*) > 1),
-r5 AS (SELECT {dims} FROM snap WHERE {key} IN (SELECT slot_key FROM crowded)),
-expected AS (
-    SELECT DISTINCT s.material, s.material_type, s.sales_org, s.plant, s.grid_value,
-           a.stock_category
-    FROM snap s JOIN allowed a ON s.sales_org = a.sales_org),
-r6 AS (
-    SELECT {pad} FROM expected e
-    LEFT JOIN (SELECT DISTINCT material, sales_org, grid_value, stock_category, 1 AS hit FROM snap) p
-      ON e.material = p.material AND e.sales_org = p.sales_org
-     AND e.grid_value = p.grid_value AND e.stock_category = p.stock_category
-    WHERE p.hit IS NULL),
-r7 AS (SELECT {dims} FROM snap WHERE right(grid_value, length(valuation_type)) <> valuation_type),
-r7b AS (SELECT {dims} FROM valid WHERE right(grid_value, length(valuation_type)) <> valuation_type),
-r8 AS (
-    SELECT {sdims} FROM snap s
-    LEFT JOIN (SELECT DISTINCT sales_org, stock_category, 1 AS hit FROM allowed) a
-      ON s.sales_org = a.sales_org AND s.stock_category = a.stock_category
-    WHERE a.hit IS NULL),
+allowed AS (SELECT trim(sales_org, ' ') AS sales_org, trim(stock_category, ' ') AS stock_category
+            FROM stock_categories),
+slotted AS (
+    SELECT *, material || grid_value || stock_category AS slot_key,
+           CASE WHEN slot_key IS NOT NULL THEN count({any_batch}) OVER (PARTITION BY slot_key) END AS in_slot
+    FROM snap),
+doubted AS (SELECT *, coalesce({doubtful}, FALSE) AS malformed FROM slotted),
+sorted_out AS (
+    SELECT *, slot_key || batch IS NULL
+              OR NOT bool_or(malformed) OVER (PARTITION BY material, grid_value, stock_category, batch) AS well_formed
+    FROM doubted),
+judged AS (
+    SELECT *, EXISTS (SELECT 1 FROM allowed a WHERE a.sales_org = l.sales_org
+                      AND a.stock_category = l.stock_category) AS category_allowed,
+           CASE WHEN slot_key IS NOT NULL THEN
+               count({any_batch}) FILTER (WHERE well_formed AND deletion_flag <> 'X') OVER (PARTITION BY slot_key)
+           END AS slot_batches
+    FROM sorted_out l),
+absent AS (
+    SELECT DISTINCT s.material, s.material_type, s.sales_org, s.plant, s.grid_value, a.stock_category
+    FROM snap s, allowed a
+    WHERE a.sales_org = s.sales_org AND NOT EXISTS (
+        SELECT 1 FROM snap t WHERE t.material = s.material AND t.sales_org = s.sales_org
+        AND t.grid_value = s.grid_value AND t.stock_category = a.stock_category)),
 findings AS (
-    {union})
+    SELECT * FROM (SELECT {dims}, unnest([{codes}]) AS rule_code FROM judged) WHERE rule_code IS NOT NULL
+    UNION ALL SELECT {absent}, '6' FROM absent)
 """
 
 
-RULE1_INVALID_UNBLOCKED_EMPTY_SQL = rule_ctes() + "SELECT * FROM r1"
-RULE2_INVALID_BLOCKED_WITH_STOCK_SQL = rule_ctes() + "SELECT * FROM r2"
-RULE3_INVALID_UNBLOCKED_WITH_STOCK_SQL = rule_ctes() + "SELECT * FROM r3"
-RULE4_VALID_BLOCKED_WITH_STOCK_SQL = rule_ctes() + "SELECT * FROM r4"
-RULE5_SLOT_WITH_SEVERAL_BATCHES_SQL = rule_ctes() + "SELECT * FROM r5"
-RULE6_MISSING_ALLOWED_CATEGORY_SQL = rule_ctes() + "SELECT * FROM r6"
-RULE7_VALUATION_MISMATCH_SQL = rule_ctes() + "SELECT * FROM r7"
-RULE7_VALUATION_MISMATCH_VALID_ONLY_SQL = rule_ctes() + "SELECT * FROM r7b"
-RULE8_CATEGORY_NOT_ALLOWED_SQL = rule_ctes() + "SELECT * FROM r8"
-INVALID_BATCHES_SQL = rule_ctes() + "SELECT * FROM invalid"
-VALID_BATCHES_SQL = rule_ctes() + "SELECT * FROM valid"
-INVALID_DUPLICATE_BATCHES_SQL = rule_ctes(mode="duplicate") + "SELECT * FROM invalid"
-SLOT_BATCH_PAIRS_SQL = rule_ctes() + "SELECT * FROM pairs"
-SLOTS_WITH_SEVERAL_BATCHES_SQL = rule_ctes() + "SELECT * FROM crowded"
+def _rule_sql(code: str) -> str:
+    return rule_ctes() + f"SELECT * EXCLUDE (rule_code) FROM findings WHERE rule_code = '{code}'"
+
+
+def _lines_sql(condition: str, mode: str = FORMAT_MODE) -> str:
+    return rule_ctes(mode=mode) + f"SELECT * FROM judged WHERE {condition}"
+
+
+_PAIRS = "(SELECT DISTINCT slot_key, batch FROM judged WHERE well_formed AND deletion_flag <> 'X')"
+
+RULE1_INVALID_UNBLOCKED_EMPTY_SQL = _rule_sql("1")
+RULE2_INVALID_BLOCKED_WITH_STOCK_SQL = _rule_sql("2")
+RULE3_INVALID_UNBLOCKED_WITH_STOCK_SQL = _rule_sql("3")
+RULE4_VALID_BLOCKED_WITH_STOCK_SQL = _rule_sql("4")
+RULE5_SLOT_WITH_SEVERAL_BATCHES_SQL = _rule_sql("5")
+RULE6_MISSING_ALLOWED_CATEGORY_SQL = _rule_sql("6")
+RULE7_VALUATION_MISMATCH_SQL = _rule_sql("7")
+RULE7_VALUATION_MISMATCH_VALID_ONLY_SQL = _lines_sql(f"well_formed AND {LINE_FINDINGS_SQL['7']}")
+RULE8_CATEGORY_NOT_ALLOWED_SQL = _rule_sql("8")
+INVALID_BATCHES_SQL = _lines_sql("malformed")
+VALID_BATCHES_SQL = _lines_sql("well_formed")
+INVALID_DUPLICATE_BATCHES_SQL = _lines_sql("malformed", mode="duplicate")
+SLOT_BATCH_PAIRS_SQL = rule_ctes() + f"SELECT * FROM {_PAIRS}"
+SLOTS_WITH_SEVERAL_BATCHES_SQL = (
+    rule_ctes() + f"SELECT slot_key, count(*) AS batch_count FROM {_PAIRS} "
+    "WHERE slot_key IS NOT NULL GROUP BY slot_key HAVING count(*) > 1"
+)
 TAGGED_FINDINGS_SQL = rule_ctes() + "SELECT *, 1 AS measure FROM findings"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.functions import checks as X
-from stockaudit.functions.joins import bounded_broadcast
 from stockaudit.operators.classify import classify
 from stockaudit.operators.rules import line_rule_conditions
 from stockaudit.schema import BATCH_RULE_GROUP, DIMS, QTYS, RULE_CODES, SLOT_PARTS
@@ -105,7 +104,7 @@ def unconfigured_sales_orgs(stock: DataFrame, allowed: DataFrame) -> DataFrame:
     Rows of configured organisations are dropped first by a broadcast anti
     join, so only the (rare) unconfigured rows are aggregated.
     """
-    orgs = bounded_broadcast(allowed.select("sales_org").where(F.col("sales_org").isNotNull()).distinct())
+    orgs = allowed.select("sales_org").where(F.col("sales_org").isNotNull()).distinct()
     rows = stock.join(orgs, "sales_org", "left_anti")
     per_line = rows.groupBy(*DIMS).agg(F.count(F.lit(1)).alias("n"))
     return per_line.groupBy("sales_org").agg(
@@ -154,40 +153,43 @@ def catalogue_check(catalogue: DataFrame, group: str = BATCH_RULE_GROUP) -> Data
 def sampled_finding_rates(
     stock: DataFrame, categories: DataFrame, catalogue: DataFrame, fraction: float = 0.1, seed: int = 17
 ) -> DataFrame:
-    """Estimated share of stock lines flagged by each rule label, from the
-    lines of a random sample of materials.
-
-    Whole materials are sampled (by a seeded hash of the material number), so
-    every rule still sees complete slots and complete material coverage for
-    the sampled lines; the audit then runs on the sample only. Output per
-    label: ``sample_lines`` (lines in the sample), ``flagged_lines`` and
-    ``share`` = flagged / sampled. The per-label counts are a handful of
-    rows, so the share is taken over that tiny result.
-    """
+    """Estimated share of stock lines flagged by each rule label.
+
+    Whole size slots are sampled, by a seeded hash: the rules on lines need no
+    more than a line's slot, and a dominant material, which spreads over many
+    slots, weighs in the sample as it does in the stock. Rule 6 reports missing
+    categories, not lines, and has no share. Output per label: ``sample_lines``,
+    ``flagged_lines`` and ``share`` = flagged / sampled."""
     from stockaudit.operators.snapshot import stock_snapshot
-    from stockaudit.plans.audit import report_from_snapshot
+    from stockaudit.plans.audit import audit_findings, label_and_count
+    from stockaudit.sources.tables import allowed_categories, rule_labels
 
-    buckets = 1_000_000
-    keep = F.pmod(F.xxhash64(F.col("material"), F.lit(seed)), F.lit(buckets)) < F.lit(int(fraction * buckets))
+    parts = ["material", "grid_value", "stock_category"]
+    slot = F.coalesce(F.concat(*parts), F.to_json(F.struct(*parts)))
+    keep = F.pmod(F.xxhash64(slot, F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
     snap = stock_snapshot(stock.where(keep))
-    report = report_from_snapshot(snap, categories, catalogue)
-    flagged = report.select("rule_label", *DIMS).distinct().groupBy("rule_label").agg(
-        F.count(F.lit(1)).alias("flagged_lines")
+    findings = audit_findings(snap, allowed_categories(categories)).where("rule_code != '6'")
+    flagged = label_and_count(findings, rule_labels(catalogue)).groupBy("rule_label").agg(
+        F.count("*").alias("flagged_lines")
     )
-    sampled = snap.agg(F.count(F.lit(1)).alias("sample_lines"))
-    per_label = flagged.unionByName(
-        sampled.select(F.lit(None).cast("string").alias("rule_label"), F.col("sample_lines").alias("flagged_lines"))
+    return flagged.join(snap.agg(F.count("*").alias("sample_lines"))).select(
+        "rule_label", "sample_lines", "flagged_lines", (F.col("flagged_lines") / F.col("sample_lines")).alias("share")
     )
-    total = F.max(F.when(F.col("rule_label").isNull(), F.col("flagged_lines"))).over(Window.partitionBy())
-    return (
-        per_label.withColumn("sample_lines", total)
-        .where(F.col("rule_label").isNotNull())
-        .select(
-            "rule_label",
-            "sample_lines",
-            "flagged_lines",
-            (F.col("flagged_lines") / F.col("sample_lines")).alias("share"),
-        )
+
+
+def reposting_worklist(snap: DataFrame) -> DataFrame:
+    """Stock in malformed batches with the well-formed, unblocked batch of the
+    same material, grid value and category to re-post it to: ``candidates`` such
+    batches, and ``target_batch`` if there is just one."""
+    place = ["material", "grid_value", "stock_category"]
+    lines, rules = classify(snap), line_rule_conditions()
+    targets = (
+        lines.where(F.col("valid_line") & (F.col("deletion_flag") != "X") & F.col("batch").isNotNull())
+        .select(*place, "batch").distinct()
+        .groupBy(*place).agg(F.count("*").alias("found"), F.max("batch").alias("only"))
+    )
+    return lines.where(rules["2"] | rules["3"]).join(targets, place, "left").select(
+        *DIMS, *QTYS, F.coalesce("found", F.lit(0)).alias("candidates"), F.when(F.col("found") == 1, F.col("only")).alias("target_batch")
     )
 
 
@@ -224,7 +226,7 @@ ORDER BY findings DESC, material ASC LIMIT 20"""
 )
 BLOCKED_INVALID_STOCK_TOTALS_SQL = _over_rules(
     f"""SELECT sales_org, plant, COUNT(*) AS lines, {", ".join(f"SUM({q}) AS {q}" for q in QTYS)}
-FROM invalid WHERE deletion_flag = 'X' AND ({" OR ".join(f"{q} <> 0" for q in QTYS)})
+FROM judged WHERE malformed AND deletion_flag = 'X' AND ({" OR ".join(f"{q} <> 0" for q in QTYS)})
 GROUP BY sales_org, plant"""
 )
 RULE_OVERLAP_PAIRS_SQL = _over_rules(
@@ -263,3 +265,12 @@ SELECT c.rule_code,
                  AND y.rule_code IN (SELECT rule_code FROM codes)) AS shared
 FROM codes c
 """
+
+REPOSTING_WORKLIST_SQL = _over_rules(
+    f"""SELECT {", ".join(f"l.{c}" for c in [*DIMS, *QTYS])}, count(DISTINCT t.batch) AS candidates,
+    CASE WHEN count(DISTINCT t.batch) = 1 THEN min(t.batch) END AS target_batch
+FROM judged l LEFT JOIN judged t ON t.well_formed AND t.deletion_flag <> 'X'
+    AND t.material = l.material AND t.grid_value = l.grid_value AND t.stock_category = l.stock_category
+WHERE l.malformed AND l.deletion_flag IS NOT NULL AND ({" OR ".join(f"l.{q} <> 0" for q in QTYS)})
+GROUP BY ALL"""
+)

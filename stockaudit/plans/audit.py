@@ -31,7 +31,6 @@ from stockaudit.operators.rules import (
     rule6_missing_allowed_category,
 )
 from stockaudit.operators.snapshot import stock_snapshot
-from stockaudit.functions.joins import BROADCAST_MAX_ROWS
 from stockaudit.schema import DIMS, RULE_CODES
 from stockaudit.sources.tables import (
     allowed_categories,
@@ -74,11 +73,8 @@ def labels_one_to_one(labels: DataFrame, codes: list[str] = RULE_CODES) -> bool:
     """Whether every rule code has at most one catalogue row and no two codes
     share a label. Then each finding gets at most one label, different codes
     of a line get different labels, and every count is 1. Decided on the
-    catalogue alone (a configuration table, size-checked first), so it costs
-    one tiny job."""
+    catalogue alone, in one job."""
     rows = labels.where(F.col("rule_code").isin(codes))
-    if rows.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
-        return False
     stats = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("rule_code").alias("codes"),

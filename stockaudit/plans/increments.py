@@ -1,26 +1,30 @@
 """Incremental maintenance of a stored stock snapshot.
 
-A stored snapshot is a table of line sums. Merging an increment (the postings
-extracted in a time interval) adds the increment's line sums to the stored
-ones; lines seen for the first time are inserted. Each merge writes a new
-version of the table and records the interval together with that version
-before the table is repointed, so applying the same interval again only
-re-confirms the recorded version and never adds it twice.
+A stored snapshot holds line sums and each line's latest extraction time. A run
+adds the line sums of the postings that no earlier run added. Which ones those
+are is read from a log: every run writes a new version of the snapshot, and then
+one log row that names the version and the extraction interval it added. That
+row is the commit. A run that stops before it leaves nothing behind that counts,
+and a table that still points at an older version is put right by the next run.
+
+Runs on one table follow each other; two at a time are not supported.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockaudit.functions.checks import ntz
-from stockaudit.operators.snapshot import stock_snapshot, sum_buckets
+from stockaudit.operators.snapshot import sum_buckets
 from stockaudit.schema import DIMS, QTYS, SUM_TYPE
 from stockaudit.sources.sinks import new_location, quote_name, scratch_root
 
-LOG_SCHEMA = "table_name string, interval_start timestamp_ntz, interval_end timestamp_ntz, location string, merged_at timestamp_ntz"
+LOG_SCHEMA = "run long, interval_start timestamp_ntz, interval_end timestamp_ntz, location string"
+TICK = dt.timedelta(microseconds=1)
 
 
 def _log_path(spark: SparkSession, name: str, root: str | None) -> str:
@@ -28,80 +32,91 @@ def _log_path(spark: SparkSession, name: str, root: str | None) -> str:
 
 
 def merge_log(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """The recorded merges of table ``name`` (empty before the first)."""
-    path = _log_path(spark, name, root)
+    """The recorded runs of table ``name``, none before the first."""
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except Exception:  # no merge recorded yet
+        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(spark, name, root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def _interval(rows: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+def _within(start: dt.datetime | None, end: dt.datetime | None) -> Column:
+    """Extracted in [start, end); ``None`` is open."""
+    inside = F.lit(True)
     if start is not None:
-        rows = rows.where(F.col("extracted_at") >= ntz(start))
+        inside &= F.col("extracted_at") >= ntz(start)
     if end is not None:
-        rows = rows.where(F.col("extracted_at") < ntz(end))
-    return rows
+        inside &= F.col("extracted_at") < ntz(end)
+    return inside
 
 
-def _point_table(spark: SparkSession, name: str, location: str) -> None:
+def _joined(intervals: list[tuple]) -> list[tuple]:
+    """Intervals with those that touch or overlap put together."""
+    result: list[tuple] = []
+    for start, end in sorted(intervals, key=lambda i: (i[0] is not None, i[0])):
+        if result and (start is None or start <= result[-1][1]):
+            result[-1] = (result[-1][0], max(result[-1][1], end))
+        else:
+            result.append((start, end))
+    return result
+
+
+def _line_sums(rows: DataFrame, latest: str) -> DataFrame:
+    return (
+        rows.groupBy(*DIMS).agg(*sum_buckets(), F.max(latest).alias("last_extracted_at"))
+        .select(*DIMS, *[F.col(q).cast(SUM_TYPE).alias(q) for q in QTYS], "last_extracted_at")
+    )
+
+
+def _point_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
     else:
         spark.sql(f"CREATE TABLE {quote_name(name)} USING parquet LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {quote_name(name)}")
+    return spark.table(name)
 
 
 def merge_interval(
     spark: SparkSession,
     stock: DataFrame,
     name: str,
-    start: dt.datetime | None,
-    end: dt.datetime | None,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Merge the postings extracted in [start, end) (``None`` = open) into
-    the stored snapshot ``name`` and return the table.
-
-    The new version is the line-wise sum of the stored sums and the
-    increment's sums (an aggregate over their union, so NULL + NULL stays
-    NULL). An interval open at the start builds the table from scratch. If
-    the interval is already recorded, the table is pointed at the recorded
-    version and nothing is added.
-    """
-    log = merge_log(spark, name, root)
-    done = log.where(
-        F.col("table_name").eqNullSafe(F.lit(name))
-        & F.col("interval_start").eqNullSafe(ntz(start) if start else F.lit(None).cast("timestamp_ntz"))
-        & F.col("interval_end").eqNullSafe(ntz(end) if end else F.lit(None).cast("timestamp_ntz"))
-    ).select("location").limit(1).collect()
-    if done:
-        _point_table(spark, name, done[0]["location"])
-        return spark.table(name)
-
-    increment = stock_snapshot(_interval(stock, start, end))
-    if start is not None and spark.catalog.tableExists(name):
-        merged = (
-            spark.table(name).select(*DIMS, *QTYS).unionByName(increment)
-            .groupBy(*DIMS).agg(*sum_buckets())
-            .select(*DIMS, *[F.col(q).cast(SUM_TYPE).alias(q) for q in QTYS])
-        )
-    else:
-        merged = increment
+    """Add the postings extracted in [start, end) that the stored snapshot
+    ``name`` does not hold yet, and return the table: line sums and
+    ``last_extracted_at``. ``None`` leaves an end open, so without an interval a
+    run adds whatever has arrived since the last one. A run that finds nothing
+    new changes nothing."""
+    runs = merge_log(spark, name, root).orderBy("run").collect()
+    done = _joined([(r["interval_start"], r["interval_end"]) for r in runs])
+    fresh = stock.where(_within(start, end))
+    for added in done:
+        fresh = fresh.where(~_within(*added))
+    latest = fresh.agg(F.max("extracted_at")).first()[0]
+    if latest is None and runs:
+        return _point_table(spark, name, runs[-1]["location"])
+
+    merged = _line_sums(fresh, "extracted_at")
+    if runs:
+        stored = spark.read.parquet(runs[-1]["location"])
+        merged = _line_sums(stored.unionByName(merged), "last_extracted_at")
     location = new_location(spark, name, root)
     merged.write.format("parquet").mode("errorifexists").save(location)
-    entry = spark.createDataFrame(
-        [(name, start, end, location, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA
-    )
-    entry.write.mode("append").parquet(_log_path(spark, name, root))
-    _point_table(spark, name, location)
-    return spark.table(name)
+    if latest is not None:
+        # The interval ends with the latest posting seen: more may arrive before ``end``.
+        run = (len(runs), start, latest + TICK, location)
+        spark.createDataFrame([run], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(spark, name, root))
+    return _point_table(spark, name, location)
 
 
 def snapshot_increment_merge(
     spark: SparkSession, stock: DataFrame, name: str, cutoff: dt.datetime, root: str | None = None
 ) -> DataFrame:
     """Build the stored snapshot from postings extracted before ``cutoff``,
-    then merge the postings extracted from ``cutoff`` on."""
+    then add the postings extracted from ``cutoff`` on; returns the line sums."""
     merge_interval(spark, stock, name, None, cutoff, root)
-    return merge_interval(spark, stock, name, cutoff, None, root)
+    return merge_interval(spark, stock, name, cutoff, None, root).drop("last_extracted_at")

@@ -9,17 +9,22 @@ session's ``spark.checkpoint.dir``, which on a cluster names shared storage.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockaudit.functions.joins import checkpoint_folder
 from stockaudit.schema import TARGET_DDL
 
 # Longest status message, as declared for the load's message variable.
 MESSAGE_WIDTH = 100
 
+# Partition column of published tables that marks empty partition values.
+EMPTY_KEYS = "_empty_keys"
+
 
 def quote_name(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -31,15 +36,9 @@ def _fresh_name(prefix: str) -> str:
 
 def scratch_root(spark: SparkSession, root: str | None = None) -> str:
     """The folder under which new table versions are written: ``root`` when
-    given, else the session's ``spark.checkpoint.dir``, else its warehouse
-    folder (both name shared storage on a cluster)."""
-    root = (
-        root
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
-    if not root:
-        raise ValueError("no output root: pass one or set spark.checkpoint.dir to a shared folder")
+    given, else the session's ``spark.checkpoint.dir``. Only a local session may
+    leave both out; it gets a temporary folder."""
+    root = root or spark.conf.get("spark.checkpoint.dir", None) or checkpoint_folder(spark)
     return root.rstrip("/")
 
 
@@ -74,6 +73,23 @@ def append_rows(df: DataFrame, name: str) -> int:
     return int(obs.get["rows"])
 
 
+def refuse_trimming(df: DataFrame, name: str) -> DataFrame:
+    """``df`` for an insert into ``name`` by position, failing on a value that is
+    longer than its column only by trailing spaces. The insert itself would
+    drop those silently."""
+    declared = [r["data_type"] for r in df.sparkSession.sql(f"DESCRIBE TABLE {quote_name(name)}").collect()]
+    widths = [re.fullmatch(r"(?:var)?char\((\d+)\)", t or "") for t in declared]
+    columns = []
+    for column, width in zip(df.columns, widths, strict=False):
+        value = F.col(f"`{column}`")
+        if width:
+            trimmed = (F.length(value) > int(width[1])) & (F.length(F.rtrim(value)) <= int(width[1]))
+            message = F.lit(f"row does not fit the target: {column} is longer than {width[1]} characters")
+            value = F.when(trimmed, F.raise_error(message)).otherwise(value)
+        columns.append(value.alias(column))
+    return df.select(*columns)
+
+
 def load_success_status(n: int) -> str:
     return f"{n} Rows affected"[:MESSAGE_WIDTH]
 
@@ -107,7 +123,7 @@ def guarded_load(spark: SparkSession, df: DataFrame, name: str, checks=()) -> Da
     stage = _fresh_name("staged_load")
     try:
         spark.sql(f"CREATE TABLE {quote_name(stage)} LIKE {quote_name(name)} USING parquet")
-        n = append_rows(df, stage)
+        n = append_rows(refuse_trimming(df, name), stage)
         staged = spark.table(stage)
         for check in checks:
             check(staged)
@@ -167,20 +183,39 @@ def publish(
     update. Readers of ``name`` see the previous version or this one, never
     a mix; a failed or stopped run leaves the previous version in place; a
     rerun replaces rather than appends.
+
+    Folder names can't tell ``''`` from NULL. So one more partition column says
+    which partition values were ``''``, and the view restores them in a branch
+    of its own, where filters still choose partitions.
     """
     location = new_location(spark, name, root)
-    writer = df.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
     version = f"{name}__{location.rsplit('-', 1)[-1]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    keys, fields = list(partition_by or []), list(df.schema.fields)
+    texts = [k for k in keys if df.schema[k].dataType.typeName() == "string"]
+    if keys:
+        flags = F.concat(F.lit("empty"), *(F.when(F.col(k) == "", "1").otherwise("0") for k in texts))
+        df = df.withColumn(EMPTY_KEYS, flags).hint("rebalance", *keys)
+        fields.append(df.schema[EMPTY_KEYS])
+        keys.append(EMPTY_KEYS)
+    writer = df.write.format("parquet").mode("errorifexists")
+    (writer.partitionBy(*keys) if keys else writer).save(location)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    parts = f" PARTITIONED BY ({', '.join(keys)})" if keys else ""
     spark.sql(f"CREATE TABLE {quote_name(version)} ({cols}) USING parquet{parts} LOCATION '{location}'")
-    if partition_by:
+    columns = [f.name for f in fields if f.name != EMPTY_KEYS]
+    select = f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {quote_name(version)}"
+    if keys:
         spark.sql(f"ALTER TABLE {quote_name(version)} RECOVER PARTITIONS")
-    select = ", ".join(f"`{c}`" for c in df.columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS SELECT {select} FROM {quote_name(version)}")
+        whole = f"empty{'0' * len(texts)}"
+        restored = ", ".join(
+            f"IF(substr({EMPTY_KEYS}, {6 + texts.index(c)}, 1) = '1', '', `{c}`) AS `{c}`" if c in texts else f"`{c}`"
+            for c in columns
+        )
+        select += (
+            f" WHERE {EMPTY_KEYS} = '{whole}' UNION ALL SELECT {restored} FROM {quote_name(version)}"
+            f" WHERE {EMPTY_KEYS} <> '{whole}'"
+        )
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {select}")
     return spark.table(name)
 
 

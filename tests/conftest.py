@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["batch_stock", "stock_categories", "rule_catalogue", "sales_docs", "loaded_docs"]
+TABLES = ["batch_stock", "stock_categories", "rule_catalogue", "sales_docs", "loaded_docs", "published_versions"]
 
 
 def data_dir(name: str) -> str:

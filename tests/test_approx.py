@@ -72,9 +72,13 @@ def test_heavy_slots(spark):
         assert abs(est - counts[k]) <= 0.005 * total
 
 
-def test_sampled_rates_are_shares(spark):
-    out = jobs.sampled_finding_rates(spark, data_dir("sf0.01")).collect()
-    assert out
-    for r in out:
+def test_sampled_rates_are_near_the_exact_ones(spark):
+    folder = data_dir("sf0.01")
+    lines = jobs.stock_snapshot(spark, folder).count()
+    exact = {r[0]: r[1] / lines for r in jobs.batch_quality_report(spark, folder).groupBy("rule_label").count().collect()}
+    out = {r["rule_label"]: r for r in jobs.sampled_finding_rates(spark, folder).collect()}
+    assert len(out) >= 6
+    for label, r in out.items():
         assert 0 < r["flagged_lines"] <= r["sample_lines"]
-        assert abs(r["share"] - r["flagged_lines"] / r["sample_lines"]) < 1e-12
+        error = 5 * (exact[label] * (1 - exact[label]) / r["sample_lines"]) ** 0.5 + 0.01
+        assert abs(r["share"] - exact[label]) < error

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from builders import catalogue_df, categories_df, stock_df, stock_row
 from stockaudit.operators.classify import DUPLICATE_MODE, FORMAT_MODE
 from stockaudit.operators.snapshot import stock_snapshot
-from stockaudit.plans.audit import audit_findings, batch_quality_report
+from stockaudit.operators.rules import rule6_missing_allowed_category
+from stockaudit.plans.audit import audit_findings, batch_quality_report, report_from_snapshot
 from stockaudit.sources.tables import allowed_categories
 
 # case: (rows as lists of changes, codes in format mode, codes in duplicate mode)
@@ -114,3 +115,12 @@ def test_catalogue_shared_label_merges_codes(spark):
 
     rows = [(g, c, "Shared" if c.strip() in ("3", "7") else lab) for g, c, lab in CATALOGUE]
     assert _g23_report(spark, rows) == [("Shared", 2)]
+
+
+def test_rule6_reports_null_category_of_an_organisation_with_stock(spark):
+    snap = stock_snapshot(stock_df(spark, [stock_row("M1"), stock_row("M2", grid_value=None)]))
+    allowed = spark.createDataFrame([("1000", "NAC1"), ("1000", None)], "sales_org string, stock_category string")
+    found = {(r["material"], r["stock_category"]) for r in rule6_missing_allowed_category(snap, allowed).collect()}
+    assert found == {("M1", None), ("M2", None), ("M2", "NAC1")}
+    report = report_from_snapshot(snap, allowed, catalogue_df(spark)).where("rule_label like 'No batch%'")
+    assert report.count() == 3

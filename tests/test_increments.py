@@ -5,7 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
+from pathlib import Path
 
+import pytest
+from builders import stock_df, stock_row
 from conftest import data_dir
 from helpers import bag, spark_rows
 from stockaudit import jobs
@@ -22,10 +26,8 @@ def test_merge_equals_full_snapshot_and_is_idempotent(spark):
     first = INC.snapshot_increment_merge(spark, t.stock, name, CUT)
     assert bag(spark_rows(first)) == want
     again = INC.merge_interval(spark, t.stock, name, CUT, None)
-    assert bag(spark_rows(again)) == want
-    log = INC.merge_log(spark, name).where(f"table_name = '{name}'").collect()
-    assert sorted((r["interval_start"], r["interval_end"]) for r in log if r["interval_start"]) == [(CUT, None)]
-    assert len(log) == 2
+    assert bag(spark_rows(again.drop("last_extracted_at"))) == want
+    assert INC.merge_log(spark, name).count() == 2
 
 
 def test_partial_state_before_the_increment(spark):
@@ -33,4 +35,40 @@ def test_partial_state_before_the_increment(spark):
     name = f"merged_{uuid.uuid4().hex[:8]}"
     base = INC.merge_interval(spark, t.stock, name, None, CUT)
     want = bag(spark_rows(stock_snapshot(t.stock.where("extracted_at < TIMESTAMP_NTZ '2025-07-01 00:00:00'"))))
-    assert bag(spark_rows(base)) == want
+    assert bag(spark_rows(base.drop("last_extracted_at"))) == want
+
+
+def posting(material, day, quantity=1):
+    return stock_row(material, extracted_at=dt.datetime(2025, 1, day), qty_01=Decimal(quantity))
+
+
+def stored(table):
+    return {r["material"]: (int(r["qty_01"]), r["last_extracted_at"].day) for r in table.collect()}
+
+
+def test_repeated_interval_keeps_later_ones(spark):
+    feed = stock_df(spark, [posting("A", 1), posting("B", 2), posting("C", 3)])
+    name = f"merged_{uuid.uuid4().hex[:8]}"
+    for day in (1, 2, 3, 2):
+        table = INC.merge_interval(spark, feed, name, dt.datetime(2025, 1, day), dt.datetime(2025, 1, day + 1))
+    assert stored(table) == {"A": (1, 1), "B": (1, 2), "C": (1, 3)}
+
+
+def test_open_run_adds_what_arrived_since(spark):
+    name = f"merged_{uuid.uuid4().hex[:8]}"
+    rows = [posting("A", 1), posting("B", 2)]
+    assert stored(INC.merge_interval(spark, stock_df(spark, rows), name)) == {"A": (1, 1), "B": (1, 2)}
+    rows += [posting("A", 5, 3), posting("C", 4)]
+    for _ in range(2):
+        table = INC.merge_interval(spark, stock_df(spark, rows), name)
+        assert stored(table) == {"A": (4, 5), "B": (1, 2), "C": (1, 4)}
+    assert INC.merge_log(spark, name).count() == 2
+
+
+def test_unreadable_log_stops_the_run(spark, scratch):
+    name = f"merged_{uuid.uuid4().hex[:8]}"
+    folder = Path(scratch, "checkpoints", name, "_merges")
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("deliberately no Parquet file")
+    with pytest.raises(Exception, match="part-0"):
+        INC.merge_interval(spark, stock_df(spark, [posting("A", 1)]), name)

@@ -136,3 +136,18 @@ def test_upsert_is_idempotent(spark, target):
     assert rows_of(spark, target) == first
     by_id = {r[0]: r[3] for r in first}
     assert by_id["0000000001"] == Decimal("9.99") and len(first) == 11
+
+
+def test_overlong_value_with_trailing_spaces_leaves_reloaded_table_empty(spark, target):
+    rows = [("0000000100", "20240101", "ES10 ", Decimal("1.00"), None)]
+    rows = D.as_target_rows(spark.createDataFrame(rows, SALES_DOC_SCHEMA))
+    assert message(K.reload_table(spark, rows, target)).startswith("P0001")
+    assert spark.table(target).count() == 0
+
+
+def test_published_partitions_keep_empty_apart_from_null(spark):
+    name = f"pub_{uuid.uuid4().hex[:8]}"
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "ES10")], "n int, org string")
+    table = K.publish(spark, df, name, partition_by=["org"])
+    assert sorted(map(tuple, table.collect())) == [(1, ""), (2, None), (3, "ES10")]
+    assert table.where("org = ''").count() == 1 and table.columns == ["n", "org"]

@@ -1,7 +1,7 @@
 """Every job against its reference SQL, run by DuckDB over the same tables.
 
-The reference SQL states each result the direct way (joins, IN subqueries,
-distinct UNION, one audit per cutoff), so the tests check the rewritten Spark
+The reference SQL states each result another way (windows over judged lines,
+correlated subqueries, one audit per cutoff), so the tests check the Spark
 plans rather than sharing their shortcuts. Runs over sf0.01 and over the small
 copy with NULLs, repeated rows and repeated keys.
 """
@@ -13,7 +13,7 @@ import pytest
 from conftest import TABLES, data_dir
 from helpers import bag, duck_connect, duck_rows, spark_rows
 from stockaudit import jobs
-from stockaudit.operators import classify, docs, feed, rules, snapshot, summaries
+from stockaudit.operators import classify, docs, feed, retention, rules, snapshot, summaries
 from stockaudit.plans import audit, history
 from stockaudit.sources import tables
 
@@ -69,6 +69,9 @@ CASES = {
     jobs.doc_totals_per_org_month: docs.DOC_TOTALS_PER_ORG_MONTH_SQL,
     jobs.first_docs: docs.FIRST_DOCS_SQL,
     jobs.doc_amount_changes: docs.DOC_AMOUNT_CHANGES_SQL,
+    jobs.doc_history: docs.DOC_HISTORY_SQL,
+    jobs.reposting_worklist: summaries.REPOSTING_WORKLIST_SQL,
+    jobs.report_retention: retention.REPORT_RETENTION_SQL,
     jobs.stock_snapshot_publish: snapshot.STOCK_SNAPSHOT_SQL,
     jobs.batch_quality_report_publish: audit.BATCH_QUALITY_REPORT_SQL,
     jobs.snapshot_increment_merge: snapshot.STOCK_SNAPSHOT_SQL,
@@ -81,6 +84,7 @@ ODD_CASES = {
     jobs.rule8_category_not_allowed, jobs.batch_quality_report, jobs.batch_quality_report_duplicate_mode,
     jobs.finding_changes_between, jobs.unconfigured_sales_orgs, jobs.unused_allowed_categories,
     jobs.catalogue_check, jobs.doc_load_reconciliation, jobs.doc_amount_changes,
+    jobs.doc_history, jobs.reposting_worklist, jobs.report_retention, jobs.stock_snapshot_publish,
     jobs.doc_totals_per_org_month, jobs.line_balance_month_end, jobs.rule_overlap_pairs,
 }
 

@@ -46,5 +46,5 @@ def test_recommended_settings_scale_with_input():
     small = recommended_settings(10 * 2**20, 8)
     big = recommended_settings(100 * 2**40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert int(big["spark.sql.shuffle.partitions"]) == 20480
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
