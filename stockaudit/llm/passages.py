@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit.llm.words import runs, word_hashes
+from stockaudit.llm.words import mixed, runs, word_hashes
 
 SEED_WORDS = 8
 # One seed is chosen from so many successive runs, so any 23 equal words share one.
@@ -32,9 +32,7 @@ GAP_COST = 1 / 128
 # An extension ends when it has lost so much from its best point.
 MISMATCH, DROP = 3, 12
 
-PASSAGES = (
-    "array<struct<start:int,end:int,first_start:int,first_end:int,equal_words:int>>"
-)
+PASSAGES = "array<struct<start:int,end:int,first_start:int,first_end:int,equal_words:int>>"
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +46,13 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[at], at
 
 
+def distinct_seeds(words: np.ndarray) -> np.ndarray:
+    """Each seed of a text once, and a second hash for one that is repeated: a
+    passage that says the same again and again has few different seeds."""
+    found, times = np.unique(seeds(words)[0], return_counts=True)
+    return np.concatenate([found, mixed(found[times > 1])])
+
+
 def shared_seeds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions in both texts of the seeds they share, by the first. A seed that
     a text repeats is matched in order of its occurrences."""
@@ -149,7 +154,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def seed_set(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: np.unique(seeds(word_hashes(t))[0]).view(np.int64))
+        return text.map(lambda t: distinct_seeds(word_hashes(t)).view(np.int64))
 
     named = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     held = named.select("doc_id", F.explode(seed_set("text")).alias("seed"))
