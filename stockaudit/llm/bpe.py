@@ -61,6 +61,7 @@ class Codec:
             self.made.setdefault(a + b, (n, a, b))
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.bytes |= {i: t.encode() for t, i in self.special.items()}
+        self.size = max(self.bytes) + 1
         names = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("|".join(map(regex.escape, names))) if names else None
         self.lookahead = max(map(len, self.ids))

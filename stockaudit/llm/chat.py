@@ -37,8 +37,7 @@ def unescape(text: str) -> str:
 
 def reserved_ids(own: Codec) -> tuple[int, int, int]:
     """The ids of ``CONTROLS``: the first three after the vocabulary."""
-    first = max(own.bytes) + 1
-    return first, first + 1, first + 2
+    return own.size, own.size + 1, own.size + 2
 
 
 def assemble(own: Codec, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
