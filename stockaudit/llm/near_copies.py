@@ -37,7 +37,7 @@ BANDS, ROWS = 24, 5
 # the threshold below which a pair is dropped.
 PORTION = 20
 TOLERANCE = 1e-6
-# Classes in a block of a bucket, and runs in a block of a group.
+# Classes in a block of a bucket or group, and runs in a block of a group.
 BLOCK_CLASSES = 1_000
 BLOCK_RUNS = 1_000_000
 
@@ -112,7 +112,7 @@ def surviving(ids: pd.Series, hashes: pd.Series, sides: pd.Series) -> pd.Series:
     """A spanning tree of the pairs in each bucket that are not dropped."""
     needed, result = least_matches(), []
     for own, packed, side in zip(ids, hashes, sides, strict=True):
-        values = np.frombuffer(b"".join(packed), np.uint16).reshape(len(own), -1)
+        values = np.frombuffer(b"".join(packed), np.uint16).reshape(len(own), -1).T.copy()
         a, b = np.triu_indices(len(own), 1)
         side = np.asarray(side)
         if side.any():
@@ -120,7 +120,8 @@ def surviving(ids: pd.Series, hashes: pd.Series, sides: pd.Series) -> pd.Series:
             a, b = a[across], b[across]
         matches = np.zeros(len(a), dtype=np.int64)
         for at, least in zip(range(0, BANDS * ROWS, PORTION), needed, strict=True):
-            matches += (values[a, at : at + PORTION] == values[b, at : at + PORTION]).sum(1)
+            for value in values[at : at + PORTION]:
+                matches += value[a] == value[b]
             stay = matches >= least
             a, b, matches = a[stay], b[stay], matches[stay]
         label = trees(len(own), a, b)
@@ -211,11 +212,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return text.map(lambda t: run_set(t).tobytes())
 
     members = groups.join(classes.drop("hashes"), F.col("node") == F.col("id"))
-    sizes = members.groupBy("component").agg(F.sum("n_runs").alias("group_runs"))
+    needed = F.greatest(F.ceil(F.sum("n_runs") / BLOCK_RUNS), F.ceil(F.count("*") / BLOCK_CLASSES))
+    sizes = members.groupBy("component").agg(needed.alias("group_blocks"))
     compared = members.join(sizes, "component").join(
         named.select(F.col("doc_id").alias("id"), "text"), "id"
     ).withColumn("runs", packed_runs("text"))
-    blocks = _blocks(compared, "component", F.ceil(F.col("group_runs") / BLOCK_RUNS), "id", "runs", "documents")
+    blocks = _blocks(compared, "component", F.col("group_blocks"), "id", "runs", "documents")
     links = materialize(
         blocks.select(F.explode(verified("id", "runs", "documents", "side")).alias("link")).select("link.*")
     )

@@ -34,6 +34,8 @@ LABELS = len(KINDS) + 1  # the last one: no personal data
 TRAINING_DOCS = 3_000
 TRAINING_CHARS = 20_000
 ROUNDS = 15
+# Texts whose tokens are held in one graph; texts are not linked.
+TEXTS_AT_ONCE = 200
 # A token is added to the patterns' findings from this probability.
 SURE = 0.9
 
@@ -211,16 +213,19 @@ def all_spans(texts: list[str], field: Field) -> tuple[list[list[Span]], list[li
     """Per text the patterns' spans, and those together with the field's."""
     base = [pattern_spans(t) for t in texts]
     whole = [list(b) for b in base]
-    graph = token_graph(texts, base)
-    if graph.owner:
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        part = texts[at : at + TEXTS_AT_ONCE]
+        graph = token_graph(part, base[at : at + TEXTS_AT_ONCE])
+        if not graph.owner:
+            continue
         chances = marginals(graph, field)
         best = chances.argmax(1)
         added = (graph.labels == len(KINDS)) & (best < len(KINDS)) & (chances.max(1) >= SURE)
         for node in np.flatnonzero(added):
-            text, (start, end) = texts[graph.owner[node]], graph.spans[node]
-            core = re.search(r"[\w+].*\w|\w", text[start:end])
+            owner, (start, end) = graph.owner[node], graph.spans[node]
+            core = re.search(r"[\w+].*\w|\w", part[owner][start:end])
             if core:
-                whole[graph.owner[node]].append(Span(start + core.start(), int(best[node]), start + core.end()))
+                whole[at + owner].append(Span(start + core.start(), int(best[node]), start + core.end()))
     return base, [sorted(w) for w in whole]
 
 
