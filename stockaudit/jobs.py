@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stockaudit.operators import classify as C
 from stockaudit.operators import docs as D
 from stockaudit.operators import feed as FD
-from stockaudit.operators import retention
+from stockaudit.operators import impact, retention
 from stockaudit.operators import rules as R
 from stockaudit.operators import snapshot as S
 from stockaudit.operators import summaries as SM
 from stockaudit.plans import audit as A
 from stockaudit.plans import history as H
 from stockaudit.plans import increments as INC
+from stockaudit.plans import periods
 from stockaudit.sources import sinks as K
 from stockaudit.sources import tables as TB
 
@@ -313,12 +314,22 @@ def sampled_finding_rates(spark, folder):
 
 def finding_trend_monthly(spark, folder):
     t = Tables(spark, folder)
-    return H.finding_trend_monthly(t.stock, t.categories, t.catalogue)
+    return periods.finding_trend_monthly(t.stock, t.categories, t.catalogue)
 
 
 def finding_changes_between(spark, folder):
     t = Tables(spark, folder)
-    return H.finding_changes_between(t.stock, t.categories, t.catalogue, CHANGES_FROM, CHANGES_TO)
+    return periods.finding_changes_between(t.stock, t.categories, t.catalogue, CHANGES_FROM, CHANGES_TO)
+
+
+def finding_open_since(spark, folder):
+    t = Tables(spark, folder)
+    return periods.finding_open_since(t.stock, t.categories)
+
+
+def allowed_category_impact(spark, folder):
+    t = Tables(spark, folder)
+    return impact.allowed_category_impact(t.snapshot, t.allowed)
 
 
 # Sales documents ---------------------------------------------------------------------

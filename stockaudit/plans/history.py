@@ -1,11 +1,7 @@
 """The audit and the stock balances as they stood at earlier points in time.
 
-Several points in time are computed in one job: every line's postings are
-summed per month, a running total per line (a window over at most a few dozen
-monthly rows) gives the line's sums at each later month, and the audit runs
-with the point in time as an extra leading key of every grouping and join.
-The per-time snapshots feed three branches of the audit, so they are
-checkpointed once instead of being recomputed by each.
+Every line's postings are summed per month, and a running total per line gives
+the line's sums at each later month.
 """
 
 from __future__ import annotations
@@ -16,10 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.functions.checks import ntz
-from stockaudit.functions.joins import materialize
 from stockaudit.operators.classify import FORMAT_MODE
-from stockaudit.operators.snapshot import stock_snapshot
-from stockaudit.plans.audit import batch_quality_report, report_from_snapshot
+from stockaudit.plans.audit import batch_quality_report
 from stockaudit.schema import DIMS, QTYS, SUM_TYPE
 
 
@@ -88,62 +82,6 @@ def line_balance_month_end(
     return sums.select(*DIMS, *QTYS, F.date_format("_month", "yyyy-MM").alias("month"))
 
 
-def snapshots_at_month_starts(stock: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Line sums over rows extracted before each month start from ``first``
-    to ``last``; ``cutoff`` is the month start as a timestamp."""
-    sums = monthly_line_sums(stock, "extracted_at", first, last, 1, "_cutoff")
-    return sums.select(F.col("_cutoff").cast("timestamp_ntz").alias("cutoff"), *DIMS, *QTYS)
-
-
-def snapshots_at(stock: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
-    """Line sums over rows extracted before each of a few arbitrary cutoffs.
-    Each row is repeated once per cutoff it falls before (at most
-    ``len(cutoffs)`` times) and summed with the cutoff as a leading key."""
-    arr = F.array(*[ntz(c) for c in sorted(cutoffs)])
-    tagged = stock.select(
-        F.explode(F.filter(arr, lambda c: F.col("extracted_at") < c)).alias("cutoff"),
-        *DIMS,
-        *QTYS,
-    )
-    return stock_snapshot(tagged, ["cutoff"])
-
-
-def finding_trend_monthly(
-    stock: DataFrame,
-    categories: DataFrame,
-    catalogue: DataFrame,
-    first: dt.date = dt.date(2024, 2, 1),
-    last: dt.date = dt.date(2026, 1, 1),
-) -> DataFrame:
-    """Findings and report rows per rule label at every month start from
-    ``first`` to ``last``, each from the feed as extracted by then."""
-    snaps = materialize(snapshots_at_month_starts(stock, first, last))
-    report = report_from_snapshot(snaps, categories, catalogue, keys=["cutoff"])
-    return report.groupBy("cutoff", "rule_label").agg(
-        F.sum("finding_count").alias("findings"), F.count(F.lit(1)).alias("lines")
-    )
-
-
-def finding_changes_between(
-    stock: DataFrame,
-    categories: DataFrame,
-    catalogue: DataFrame,
-    before: dt.datetime,
-    after: dt.datetime,
-) -> DataFrame:
-    """Report rows (line and label) present at only one of two cutoffs:
-    'new' if only at ``after``, 'resolved' if only at ``before``."""
-    snaps = materialize(snapshots_at(stock, [before, after]))
-    report = report_from_snapshot(snaps, categories, catalogue, keys=["cutoff"])
-    seen = report.groupBy(*DIMS, "rule_label").agg(
-        F.max(F.col("cutoff") == ntz(before)).alias("_a"),
-        F.max(F.col("cutoff") == ntz(after)).alias("_b"),
-    )
-    return seen.where(F.col("_a") != F.col("_b")).select(
-        *DIMS, "rule_label", F.when(F.col("_b"), "new").otherwise("resolved").alias("change")
-    )
-
-
 # Reference SQL (DuckDB dialect), used by the tests. Brute force: every
 # posting joined to every month it counts in, and one full audit per cutoff.
 

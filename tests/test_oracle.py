@@ -13,7 +13,7 @@ import pytest
 from conftest import TABLES, data_dir
 from helpers import bag, duck_connect, duck_rows, spark_rows
 from stockaudit import jobs
-from stockaudit.operators import classify, docs, feed, retention, rules, snapshot, summaries
+from stockaudit.operators import classify, docs, feed, impact, retention, rules, snapshot, summaries
 from stockaudit.plans import audit, history
 from stockaudit.sources import tables
 
@@ -63,6 +63,7 @@ CASES = {
     jobs.top_materials_by_findings: summaries.TOP_MATERIALS_BY_FINDINGS_SQL,
     jobs.finding_trend_monthly: history.FINDING_TREND_MONTHLY_SQL,
     jobs.finding_changes_between: history.FINDING_CHANGES_BETWEEN_SQL,
+    jobs.allowed_category_impact: impact.ALLOWED_CATEGORY_IMPACT_SQL,
     jobs.doc_feed_validation: docs.DOC_FEED_VALIDATION_SQL,
     jobs.doc_versions_latest: docs.DOC_VERSIONS_LATEST_SQL,
     jobs.doc_load_reconciliation: docs.DOC_LOAD_RECONCILIATION_SQL,
@@ -82,7 +83,7 @@ ODD_CASES = {
     jobs.stock_snapshot, jobs.batch_checks_per_row, jobs.valid_batches, jobs.invalid_duplicate_batches,
     jobs.rule5_slot_with_several_batches, jobs.rule6_missing_allowed_category,
     jobs.rule8_category_not_allowed, jobs.batch_quality_report, jobs.batch_quality_report_duplicate_mode,
-    jobs.finding_changes_between, jobs.unconfigured_sales_orgs, jobs.unused_allowed_categories,
+    jobs.finding_changes_between, jobs.allowed_category_impact, jobs.unconfigured_sales_orgs, jobs.unused_allowed_categories,
     jobs.catalogue_check, jobs.doc_load_reconciliation, jobs.doc_amount_changes,
     jobs.doc_history, jobs.reposting_worklist, jobs.report_retention, jobs.stock_snapshot_publish,
     jobs.doc_totals_per_org_month, jobs.line_balance_month_end, jobs.rule_overlap_pairs,
