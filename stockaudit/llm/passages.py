@@ -6,12 +6,15 @@ words. A seed that several documents hold links each of them to the first one,
 so the links grow with the documents, not with their pairs. Two linked
 documents are then read side by side: shared seeds that follow each other in
 both texts are chained, with a cost for gaps and a Fenwick tree for the best
-chain to continue, and each chain is extended and aligned word by word.
+chain to continue, and each chain is extended and aligned word by word. A chain
+that bridges too much different text is split at its widest gaps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,12 +30,25 @@ SEED_WINDOW = 16
 LEAST_SEEDS = 2
 MIN_WORDS = 50
 MIN_EQUAL = 0.8
-# What a word of gap costs, as part of a seed.
-GAP_COST = 1 / 128
+# What a word of gap in one of the texts costs, in equal words.
+GAP_COST = 1 / 4
+# What a different word costs an extension. The first is for passages that end in
+# changed words. Where it extends too far, the second keeps the share of equal words.
+MISMATCHES = (1 / 2, 4)
 # An extension ends when it has lost so much from its best point.
-MISMATCH, DROP = 3, 12
+DROP = 12
 
 PASSAGES = "array<struct<start:int,end:int,first_start:int,first_end:int,equal_words:int>>"
+# The fields of ``PASSAGES``.
+Passage = tuple[int, int, int, int, int]
+
+
+class Match(NamedTuple):
+    """``size`` equal words at ``x`` in one text and ``y`` in the other."""
+
+    x: int
+    y: int
+    size: int
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,44 +82,50 @@ def shared_seeds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both["at_x"].to_numpy(), both["at_y"].to_numpy()
 
 
-def chains(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[int, int]]:
-    """First and last seed of the best chain from each start. A chain's score is
-    its number of seeds less the cost of its gaps. That cost is a difference of
-    sums of positions, so the best predecessor is the highest score plus own
-    position among seeds further left in both texts: a prefix maximum."""
-    ranks = np.searchsorted(np.unique(y), y) + 1
+def chains(matches: list[Match]) -> list[list[Match]]:
+    """The best chain from each start, of ``matches`` sorted by ``x``. A chain's
+    score is its number of words less the cost of its gaps. That cost is a
+    difference of sums of positions, so the best predecessor is the highest score
+    plus own position among matches further left in both texts: a prefix maximum."""
+    ranks = np.unique([m.y for m in matches], return_inverse=True)[1] + 1
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (int(ranks.max(initial=0)) + 1)
-    score, root = [0.0] * len(x), list(range(len(x)))
-    waiting: list[int] = []
-    for i in range(len(x)):
-        if waiting and x[waiting[0]] < x[i]:
-            for j in waiting:
-                entry, k = (score[j] + GAP_COST * float(x[j] + y[j]), j), int(ranks[j])
-                while k < len(tree):
-                    tree[k] = max(tree[k], entry)
-                    k += k & -k
-            waiting = []
+    score, root, before = [0.0] * len(matches), list(range(len(matches))), [-1] * len(matches)
+    ends: dict[int, int] = {}
+    for i, (x, y, size) in enumerate(matches):
         best, k = (-np.inf, -1), int(ranks[i]) - 1
         while k > 0:
             best = max(best, tree[k])
             k -= k & -k
-        gained = best[0] - GAP_COST * float(x[i] + y[i])
-        score[i] = 1 + max(0.0, gained)
+        gained = best[0] - GAP_COST * (x + y)
+        score[i] = size + max(0.0, gained)
         if gained > 0:
-            root[i] = root[best[1]]
-        waiting.append(i)
-    ends: dict[int, int] = {}
-    for i, r in enumerate(root):
-        if score[i] >= score[ends.get(r, r)]:
-            ends[r] = i
-    yield from ends.items()
-
-
-def reach(equal: np.ndarray) -> int:
+            before[i], root[i] = best[1], root[best[1]]
+        entry, k = (score[i] + GAP_COST * (x + y + 2 * size), i), int(ranks[i])
+        while k < len(tree):
+            tree[k] = max(tree[k], entry)
+            k += k & -k
+        if score[i] >= score[ends.get(root[i], i)]:
+            ends[root[i]] = i
+    result = []
+    for i in ends.values():
+        chain = []
+        while i >= 0:
+            chain.append(matches[i])
+            i = before[i]
+        result.append(chain[::-1])
+    return result
+
+
+def reach(equal: np.ndarray, mismatch: float) -> int:
     """How far words that are equal or not extend a passage."""
-    gains = np.cumsum(np.where(equal, 1, -MISMATCH))
-    lost = np.maximum.accumulate(np.maximum(gains, 0)) - gains
-    stop = int(np.argmax(lost >= DROP)) if (lost >= DROP).any() else len(gains)
+    size = 64
+    while True:
+        gains = np.cumsum(np.where(equal[:size], 1, -mismatch))
+        lost = np.maximum.accumulate(np.maximum(gains, 0)) - gains >= DROP
+        if lost.any() or size >= len(equal):
+            break
+        size *= 4
+    stop = int(np.argmax(lost)) if lost.any() else len(gains)
     return int(np.argmax(gains[:stop])) + 1 if stop and gains[:stop].max() > 0 else 0
 
 
@@ -121,27 +143,57 @@ def equal_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def common_passages(text: str, first: str) -> list[tuple[int, int, int, int, int]]:
+def dense_parts(a: np.ndarray, b: np.ndarray, chain: list[Match], free: int) -> Iterator[Passage]:
+    """The passages of a chain. A part with too few equal words is split at its
+    widest gap, and both sides are tried again. None starts before ``free``."""
+    parts = [(chain, (free, 0), (len(a), len(b)))]
+    while parts:
+        part, low, high = parts.pop()
+        (x, y, _), last = part[0], part[-1]
+        end_x, end_y = last.x + last.size, last.y + last.size
+        before = max(0, min(x - low[0], y - low[1]))
+        after = max(0, min(high[0] - end_x, high[1] - end_y))
+        tried = 0
+        for mismatch in MISMATCHES:
+            left = reach(a[x - before : x][::-1] == b[y - before : y][::-1], mismatch)
+            right = reach(a[end_x : end_x + after] == b[end_y : end_y + after], mismatch)
+            span = (x - left, end_x + right, y - left, end_y + right)
+            length = max(span[1] - span[0], span[3] - span[2])
+            if length < MIN_WORDS or length == tried:
+                continue
+            equal = equal_words(a[span[0] : span[1]], b[span[2] : span[3]])
+            if equal >= MIN_EQUAL * length:
+                yield (*span, equal)
+                break
+            tried = length
+        else:
+            if len(part) > 1:
+                gaps = [max(n.x - m.x - m.size, n.y - m.y - m.size) for m, n in pairwise(part)]
+                cut = gaps.index(max(gaps)) + 1
+                one, two = part[cut - 1], part[cut]
+                parts.append((part[cut:], (one.x + one.size, one.y + one.size), high))
+                parts.append((part[:cut], low, (two.x, two.y)))
+
+
+def common_passages(text: str, first: str) -> list[Passage]:
     """Word ranges (end exclusive) of ``text`` and ``first`` that hold the same
     passage, with the number of equal words."""
     a, b = word_hashes(text), word_hashes(first)
     if len(a) == len(b) and (a == b).all():
         return [(0, len(a), 0, len(b), len(a))] if len(a) >= MIN_WORDS else []
-    x, y = shared_seeds(a, b)
-    found: list[tuple[int, int, int, int, int]] = []
-    for one, last in chains(x, y):
-        low_a, low_b, high_a, high_b = x[one], y[one], x[last] + SEED_WORDS, y[last] + SEED_WORDS
-        before, after = min(low_a, low_b), min(len(a) - high_a, len(b) - high_b)
-        left = reach(a[low_a - before : low_a][::-1] == b[low_b - before : low_b][::-1])
-        right = reach(a[high_a : high_a + after] == b[high_b : high_b + after])
-        span = tuple(map(int, (low_a - left, high_a + right, low_b - left, high_b + right)))
-        length = max(span[1] - span[0], span[3] - span[2])
-        if length >= MIN_WORDS and span not in {f[:4] for f in found}:
-            equal = equal_words(a[span[0] : span[1]], b[span[2] : span[3]])
-            if equal >= MIN_EQUAL * length:
-                found.append((*span, equal))
-    return found
-
+    found: list[Passage] = []
+    matches = [Match(int(x), int(y), SEED_WORDS) for x, y in zip(*shared_seeds(a, b), strict=True)]
+    while matches:
+        new: list[Passage] = []
+        for chain in chains(matches):
+            free = max((f[1] for f in found + new if f[1] <= chain[0].x), default=0)
+            new += dense_parts(a, b, chain, free)
+        found += new
+        covered = np.zeros(len(a) + 1, dtype=bool)
+        for start, end, *_ in new:
+            covered[start:end] = True
+        matches = [m for m in matches if not covered[m.x]] if new else []
+    return sorted(found)
 
 def shared_passages(docs: DataFrame) -> DataFrame:
     """One row per passage of at least 50 words that a document of ``docs``

@@ -113,6 +113,19 @@ def test_shared_passages(spark):
     assert passages.shared_passages(docs(spark, [])).count() == 0
 
 
+def made_up_words(rng, n):
+    return [f"w{rng.randint(0, 50_000)}" for _ in range(n)]
+
+
+def test_passages_around_different_text():
+    rng = random.Random(9)
+    for between in (60, 100, 400):
+        header, footer = made_up_words(rng, 80), made_up_words(rng, 80)
+        one, two = (" ".join(header + made_up_words(rng, between) + footer) for _ in range(2))
+        last = 80 + between
+        assert sorted(passages.common_passages(one, two)) == [(0, 80, 0, 80, 80), (last, last + 80, last, last + 80, 80)]
+
+
 def test_equal_words_is_the_longest_common_subsequence():
     rng = random.Random(7)
     for _ in range(200):
