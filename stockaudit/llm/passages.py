@@ -4,7 +4,7 @@ chaining.
 Every text gives seeds: the smallest hash among each few successive runs of
 words. A seed that several documents hold links each of them to the first one,
 so the links grow with the documents, not with their pairs. Two linked
-documents are then read side by side: shared seeds that follow each other in
+documents are then read side by side: equal stretches that follow each other in
 both texts are chained, with a cost for gaps and a Fenwick tree for the best
 chain to continue, and each chain is extended and aligned word by word. A chain
 that bridges too much different text is split at its widest gaps.
@@ -28,6 +28,9 @@ SEED_WORDS = 8
 SEED_WINDOW = 16
 # Links between two documents need so many shared seeds.
 LEAST_SEEDS = 2
+# Equal words in a row that a comparison of two texts starts from. Among 50 words
+# with every fifth one changed there are no more.
+LEAST_MATCH = 4
 MIN_WORDS = 50
 MIN_EQUAL = 0.8
 # What a word of gap in one of the texts costs, in equal words.
@@ -69,17 +72,43 @@ def distinct_seeds(words: np.ndarray) -> np.ndarray:
     return np.concatenate([found, mixed(found[times > 1])])
 
 
-def shared_seeds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in both texts of the seeds they share, by the first. A seed that
-    a text repeats is matched in order of its occurrences."""
-    sides = []
-    for hashes, at in (seeds(a), seeds(b)):
-        order = np.argsort(hashes, kind="stable")
-        hashes, at = hashes[order], at[order]
-        first = np.searchsorted(hashes, hashes)
-        sides.append(pd.DataFrame({"seed": hashes, "turn": np.arange(len(at)) - first, "at": at}))
-    both = sides[0].merge(sides[1], on=["seed", "turn"]).sort_values(["at_x", "at_y"])
-    return both["at_x"].to_numpy(), both["at_y"].to_numpy()
+def equal_stretches(a: np.ndarray, b: np.ndarray) -> list[Match]:
+    """Stretches of at least ``LEAST_MATCH`` words of ``a`` that ``b`` holds too,
+    from left to right. Each is matched where ``b`` agrees with it longest, and of
+    several such places with the one nearest to the previous match's continuation.
+    So every occurrence in ``a`` has a match, however often ``b`` holds it."""
+    size, offset = LEAST_MATCH, 0
+    if min(len(a), len(b)) < size:
+        return []
+    own, other = runs(a, size), runs(b, size)
+    low, high, longest = (np.zeros(len(own), dtype=np.int64) for _ in range(3))
+    places = []
+    while True:
+        order = np.argsort(other, kind="stable")
+        ranked = other[order]
+        left, right = np.searchsorted(ranked, own), np.searchsorted(ranked, own, side="right")
+        held = np.flatnonzero(left < right)
+        low[held], high[held], longest[held] = left[held] + offset, right[held] + offset, size
+        places.append(order)
+        offset += len(order)
+        if not len(held) or min(len(own), len(other)) <= size:
+            break
+        own, other = (mixed(h[:-size] * np.uint64(3) + h[size:]) for h in (own, other))
+        size *= 2
+    place = np.concatenate(places)
+    found, free, shift = [], 0, 0
+    for x in np.flatnonzero(longest).tolist():
+        if x < free:
+            continue
+        options = place[low[x] : high[x]]
+        k = int(np.searchsorted(options, x + shift))
+        y = min(map(int, options[max(0, k - 1) : k + 1]), key=lambda o: abs(o - x - shift))
+        most = min(2 * int(longest[x]), len(a) - x, len(b) - y)
+        differs = a[x : x + most] != b[y : y + most]
+        length = int(differs.argmax()) if differs.any() else most
+        found.append(Match(x, y, length))
+        free, shift = x + length, y - x
+    return found
 
 
 def chains(matches: list[Match]) -> list[list[Match]]:
@@ -182,7 +211,7 @@ def common_passages(text: str, first: str) -> list[Passage]:
     if len(a) == len(b) and (a == b).all():
         return [(0, len(a), 0, len(b), len(a))] if len(a) >= MIN_WORDS else []
     found: list[Passage] = []
-    matches = [Match(int(x), int(y), SEED_WORDS) for x, y in zip(*shared_seeds(a, b), strict=True)]
+    matches = equal_stretches(a, b)
     while matches:
         new: list[Passage] = []
         for chain in chains(matches):

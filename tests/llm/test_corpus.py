@@ -126,6 +126,17 @@ def test_passages_around_different_text():
         assert sorted(passages.common_passages(one, two)) == [(0, 80, 0, 80, 80), (last, last + 80, last, last + 80, 80)]
 
 
+def test_every_occurrence_of_a_passage():
+    rng = random.Random(10)
+    passage = made_up_words(rng, 70)
+    first = made_up_words(rng, 30) + passage + made_up_words(rng, 90)
+    text = passage + made_up_words(rng, 200) + passage + passage[:20] + made_up_words(rng, 9) + passage
+    found = passages.common_passages(" ".join(text), " ".join(first))
+    assert [f[:4] for f in found] == [(0, 70, 30, 100), (270, 340, 30, 100), (369, 439, 30, 100)]
+    phrase = passages.common_passages("the same words " * 300, "the same words " * 100)
+    assert phrase[0][0] == 0 and sum(end - start for start, end, *_ in phrase) > 900 - passages.MIN_WORDS
+
+
 def test_equal_words_is_the_longest_common_subsequence():
     rng = random.Random(7)
     for _ in range(200):
