@@ -1,9 +1,9 @@
 """Passages that documents share, exactly or with small changes, by collinear
 chaining.
 
-Every text gives seeds: the smallest hash among each few successive runs of
-words. A seed that several documents hold links each of them to the first one,
-so the links grow with the documents, not with their pairs. Two linked
+Every place in a text gives a seed, a hash of some of the words that follow. A
+seed that several documents hold links each of them to the first one, so the
+links grow with the documents, not with their pairs. Two linked
 documents are then read side by side: equal stretches that follow each other in
 both texts are chained, with a cost for gaps and a Fenwick tree for the best
 chain to continue, and each chain is extended and aligned word by word. A chain
@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from stockaudit.llm.words import mixed, runs, word_hashes
 
-SEED_WORDS = 8
-# One seed is chosen from so many successive runs, so any 23 equal words share one.
-SEED_WINDOW = 16
+# A seed is made of the words at these places from its start. With gaps between
+# them, passages with changed words keep more of their seeds than with as many
+# words in a row, and common phrases make fewer.
+SEED_PLACES = (0, 1, 3, 6, 7, 10)
 # Links between two documents need so many shared seeds.
 LEAST_SEEDS = 2
 # Equal words in a row that a comparison of two texts starts from. Among 50 words
@@ -54,21 +55,16 @@ class Match(NamedTuple):
     size: int
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the seeds of a text."""
-    if len(words) < SEED_WORDS:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    found = runs(words, SEED_WORDS)
-    width = min(SEED_WINDOW, len(found))
-    windows = np.lib.stride_tricks.sliding_window_view(found, width)
-    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    return found[at], at
-
-
 def distinct_seeds(words: np.ndarray) -> np.ndarray:
     """Each seed of a text once, and a second hash for one that is repeated: a
     passage that says the same again and again has few different seeds."""
-    found, times = np.unique(seeds(words)[0], return_counts=True)
+    if len(words) < MIN_WORDS:
+        return np.empty(0, np.uint64)
+    size = len(words) - SEED_PLACES[-1]
+    found = np.zeros(size, np.uint64)
+    for place in SEED_PLACES:
+        found = mixed(found + words[place : place + size])
+    found, times = np.unique(found, return_counts=True)
     return np.concatenate([found, mixed(found[times > 1])])
 
 

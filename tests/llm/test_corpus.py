@@ -137,6 +137,21 @@ def test_every_occurrence_of_a_passage():
     assert phrase[0][0] == 0 and sum(end - start for start, end, *_ in phrase) > 900 - passages.MIN_WORDS
 
 
+def test_passages_with_changed_words(spark):
+    rng = random.Random(11)
+    for changes in (6, 9, 11):  # of 60 words
+        texts = []
+        for _ in range(100):
+            passage = made_up_words(rng, 60)
+            changed = list(passage)
+            for i in rng.sample(range(1, 59), changes):
+                changed[i] = "other"
+            texts += [made_up_words(rng, 40) + own + made_up_words(rng, 40) for own in (passage, changed)]
+        rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+        found = {(r["doc_id"], r["first_doc_id"]) for r in passages.shared_passages(docs(spark, rows)).collect()}
+        assert found <= {(i + 1, i) for i in range(0, 200, 2)} and len(found) >= 98
+
+
 def test_equal_words_is_the_longest_common_subsequence():
     rng = random.Random(7)
     for _ in range(200):
