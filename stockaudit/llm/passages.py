@@ -27,8 +27,6 @@ from stockaudit.llm.words import mixed, runs, word_hashes
 # them, passages with changed words keep more of their seeds than with as many
 # words in a row, and common phrases make fewer.
 SEED_PLACES = (0, 1, 3, 6, 7, 10)
-# Links between two documents need so many shared seeds.
-LEAST_SEEDS = 2
 # Equal words in a row that a comparison of two texts starts from. Among 50 words
 # with every fifth one changed there are no more.
 LEAST_MATCH = 4
@@ -56,16 +54,14 @@ class Match(NamedTuple):
 
 
 def distinct_seeds(words: np.ndarray) -> np.ndarray:
-    """Each seed of a text once, and a second hash for one that is repeated: a
-    passage that says the same again and again has few different seeds."""
+    """Each seed of a text once."""
     if len(words) < MIN_WORDS:
         return np.empty(0, np.uint64)
     size = len(words) - SEED_PLACES[-1]
     found = np.zeros(size, np.uint64)
     for place in SEED_PLACES:
         found = mixed(found + words[place : place + size])
-    found, times = np.unique(found, return_counts=True)
-    return np.concatenate([found, mixed(found[times > 1])])
+    return np.unique(found)
 
 
 def equal_stretches(a: np.ndarray, b: np.ndarray) -> list[Match]:
@@ -239,11 +235,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         held.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
         .filter("first_doc_id < last").drop("last")
     )
-    pairs = (
-        held.join(repeated, "seed").filter("doc_id > first_doc_id")
-        .groupBy("doc_id", "first_doc_id").agg(F.count("*").alias("seeds"))
-        .filter(F.col("seeds") >= LEAST_SEEDS)
-    )
+    # One shared seed is enough: where a still earlier document holds most of a
+    # passage, few of its seeds lead to the first one that holds it whole.
+    pairs = held.join(repeated, "seed").filter("doc_id > first_doc_id").select("doc_id", "first_doc_id").distinct()
     sides = pairs.select(
         F.struct("doc_id", "first_doc_id").alias("pair"), F.explode(F.array("doc_id", "first_doc_id")).alias("doc_id")
     )

@@ -152,6 +152,17 @@ def test_passages_with_changed_words(spark):
         assert found <= {(i + 1, i) for i in range(0, 200, 2)} and len(found) >= 98
 
 
+def test_passages_of_which_an_earlier_text_holds_most(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(20):
+        passage = made_up_words(rng, 50)
+        texts += [made_up_words(rng, 60) + own + made_up_words(rng, 60) for own in (passage[:49], passage, passage)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = sorted(tuple(r) for r in passages.shared_passages(docs(spark, rows)).collect())
+    assert found == [(i + 2, 60, 110, i + 1, 60, 110, 50) for i in range(0, 60, 3)]
+
+
 def test_equal_words_is_the_longest_common_subsequence():
     rng = random.Random(7)
     for _ in range(200):
