@@ -6,7 +6,8 @@ miss the same datum where it is written in part, such as a phone number without
 its country code. So every token that holds a digit or an ``@`` is a node of a
 random field: neighbours in the text share a potential, and so do distant
 tokens that are equal or end in the same digits. Loopy message passing carries
-a label from where the pattern shows it to the other mentions. All other tokens
+a label from where the pattern shows it to the other mentions; each of them is
+also linked to the nearest one that a pattern marks, however far it is. All other tokens
 are certain to be no personal data and need no node.
 
 The weights come from the patterns' own findings on a bounded sample, by
@@ -18,6 +19,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -114,14 +117,30 @@ class Graph(NamedTuple):
     labels: np.ndarray
     near: np.ndarray
     alike: np.ndarray
+    # From tokens without a mark to the nearest marked ones that are alike. Not for
+    # training, where a token without a mark counts as no personal data.
+    shown: np.ndarray
+
+
+def nearest_marked(mentions: dict[str, list[int]], labels: list[int]) -> set[tuple[int, int]]:
+    """Links of the tokens under each key to the nearest one that a pattern marks."""
+    links = set()
+    for nodes in mentions.values():
+        marked = [n for n in nodes if labels[n] < len(KINDS)]
+        for node in nodes if marked else ():
+            if labels[node] == len(KINDS):
+                k = bisect(marked, node)
+                other = min(marked[max(0, k - 1) : k + 1], key=lambda m: abs(m - node))
+                links.add((min(node, other), max(node, other)))
+    return links
 
 
 def token_graph(texts: list[str], found: list[list[Span]]) -> Graph:
-    owner, spans, features, labels, near, alike = [], [], [], [], [], []
+    owner, spans, features, labels, near, alike, shown = [], [], [], [], [], [], []
     for number, text in enumerate(texts):
         if not HINT.search(text):
             continue
-        latest: dict[str, int] = {}
+        mentions: defaultdict[str, list[int]] = defaultdict(list)
         marked, previous = iter(found[number]), -2
         span = next(marked, None)
         for order, word in enumerate(WORD.finditer(text)):
@@ -141,9 +160,12 @@ def token_graph(texts: list[str], found: list[list[Span]]) -> Graph:
                 near.append((node - 1, node))
             previous = order
             keys = {token.strip(".,;:!?()[]#$%&*|<>\"'").lower(), *([digits[-7:]] if len(digits) >= 7 else [])}
-            alike += {(latest[k], node) for k in keys if k in latest}
-            latest |= dict.fromkeys(keys, node)
-    pairs = [np.array(sorted(set(p)), dtype=np.int64).reshape(-1, 2) for p in (near, alike)]
+            alike += {(mentions[k][-1], node) for k in keys if k in mentions}
+            for key in keys:
+                mentions[key].append(node)
+        shown += nearest_marked(mentions, labels)
+    links = (near, alike, set(shown) - set(alike))
+    pairs = [np.array(sorted(set(p)), dtype=np.int64).reshape(-1, 2) for p in links]
     shape = (len(owner), N_FEATURES)
     return Graph(owner, spans, np.array(features, dtype=float).reshape(shape), np.array(labels, dtype=np.int64), *pairs)
 
@@ -188,9 +210,9 @@ def marginals(graph: Graph, field: Field) -> np.ndarray:
     own = graph.features @ field.features
     marked = np.flatnonzero(graph.labels < len(KINDS))
     own[marked, graph.labels[marked]] += 20
-    links = np.concatenate([graph.near, graph.alike])
+    links = np.concatenate([graph.near, graph.alike, graph.shown])
     source, target = np.concatenate([links, links[:, ::-1]]).T
-    potentials = np.repeat(np.stack([field.near, field.alike]), [len(graph.near), len(graph.alike)], axis=0)
+    potentials = np.repeat(np.stack([field.near, field.alike]), [len(graph.near), len(graph.alike) + len(graph.shown)], axis=0)
     potentials = np.concatenate([potentials, potentials])
     messages = np.zeros((len(source), LABELS))
     back = np.roll(np.arange(len(source)), len(links))

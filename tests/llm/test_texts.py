@@ -114,6 +114,14 @@ def test_repeated_number_takes_the_label_of_its_full_form(spark):
     assert pii.find_personal_data(docs(spark, ODD_TEXTS), learned).where("spans = ''").count() == 7
 
 
+def test_all_mentions_in_a_long_text_take_the_label():
+    # A made-up number, in full only in the middle.
+    text = "or 555-0123 then " * 60 + "call +1 (555) 555-0123 now " + "or 555-0123 then " * 60
+    field = pii.Field(np.zeros((pii.N_FEATURES, pii.LABELS)), np.zeros((pii.LABELS, pii.LABELS)), 4 * np.eye(pii.LABELS))
+    whole = pii.all_spans([text], field)[1][0]
+    assert len(whole) == 121 and {pii.KINDS[s.kind] for s in whole} == {"phone"}
+
+
 @pytest.fixture(scope="module")
 def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
