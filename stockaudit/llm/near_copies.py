@@ -108,14 +108,14 @@ def band_keys(hashes: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(EDGES)
-def surviving(ids: pd.Series, hashes: pd.Series, sides: pd.Series) -> pd.Series:
+def surviving(ids: pd.Series, hashes: pd.Series, sides: pd.Series, two_blocks: pd.Series) -> pd.Series:
     """A spanning tree of the pairs in each bucket that are not dropped."""
     needed, result = least_matches(), []
-    for own, packed, side in zip(ids, hashes, sides, strict=True):
+    for own, packed, side, two in zip(ids, hashes, sides, two_blocks, strict=True):
         values = np.frombuffer(b"".join(packed), np.uint16).reshape(len(own), -1).T.copy()
         a, b = np.triu_indices(len(own), 1)
-        side = np.asarray(side)
-        if side.any():
+        if two:
+            side = np.asarray(side)
             across = side[a] != side[b]
             a, b = a[across], b[across]
         matches = np.zeros(len(a), dtype=np.int64)
@@ -148,18 +148,20 @@ def shared_runs(sets: list[np.ndarray]) -> np.ndarray:
 
 
 @F.pandas_udf(LINKS)
-def verified(ids: pd.Series, sets: pd.Series, counts: pd.Series, sides: pd.Series) -> pd.Series:
+def verified(
+    ids: pd.Series, sets: pd.Series, counts: pd.Series, sides: pd.Series, two_blocks: pd.Series
+) -> pd.Series:
     """Per class of a block its exact links: how many documents it is similar to,
     and the smallest class it hangs together with."""
     result = []
-    for own, packed, documents, side in zip(ids, sets, counts, sides, strict=True):
+    for own, packed, documents, side, two in zip(ids, sets, counts, sides, two_blocks, strict=True):
         values = [np.frombuffer(p, np.uint64) for p in packed]
         sizes = np.array(list(map(len, values)), dtype=np.float64)
         shared = shared_runs(values).astype(np.float64)
         similar = shared >= SIMILARITY * (sizes[:, None] + sizes[None, :] - shared) - 1e-9
         np.fill_diagonal(similar, False)
-        side = np.asarray(side)
-        if side.any():
+        if two:
+            side = np.asarray(side)
             similar &= side[:, None] != side[None, :]
         label = trees(len(own), *np.nonzero(similar))
         links = similar @ np.asarray(documents, dtype=np.int64)
@@ -169,8 +171,8 @@ def verified(ids: pd.Series, sets: pd.Series, counts: pd.Series, sides: pd.Serie
 
 def _blocks(rows: DataFrame, group: str, blocks: Column, *columns: str) -> DataFrame:
     """``rows`` brought together by ``group`` as lists of ``columns``. A group of
-    several blocks gives a row for each block and each two blocks; in the latter
-    ``side`` tells the two apart."""
+    several blocks gives a row for each block and each two blocks; ``two_blocks``
+    marks the latter, in which ``side`` tells the two apart. One may be empty."""
     cut = rows.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("long"))
     dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
@@ -179,7 +181,7 @@ def _blocks(rows: DataFrame, group: str, blocks: Column, *columns: str) -> DataF
         dealt.groupBy(group, "low", "high")
         .agg(F.collect_list(F.struct(*columns, side)).alias("all"))
         .filter(F.size("all") > 1)
-        .select(*(F.col(f"all.{c}").alias(c) for c in (*columns, "side")))
+        .select(*(F.col(f"all.{c}").alias(c) for c in (*columns, "side")), (F.col("low") != F.col("high")).alias("two_blocks"))
     )
 
 
@@ -203,7 +205,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     found = banded.join(shared, "bucket").join(classes.select("id", "hashes"), "id")
     kept = _blocks(found, "bucket", F.ceil(F.col("size") / BLOCK_CLASSES), "id", "hashes").select(
-        F.explode(surviving("id", "hashes", "side")).alias("edge")
+        F.explode(surviving("id", "hashes", "side", "two_blocks")).alias("edge")
     )
     groups = components(kept.select("edge.a", "edge.b"))
 
@@ -219,7 +221,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ).withColumn("runs", packed_runs("text"))
     blocks = _blocks(compared, "component", F.col("group_blocks"), "id", "runs", "documents")
     links = materialize(
-        blocks.select(F.explode(verified("id", "runs", "documents", "side")).alias("link")).select("link.*")
+        blocks.select(F.explode(verified("id", "runs", "documents", "side", "two_blocks")).alias("link")).select("link.*")
     )
     linked = links.groupBy("id").agg(F.sum("links").alias("links"))
     joined = components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))

@@ -92,6 +92,16 @@ def test_near_copies_equal_brute_force(spark, monkeypatch):
     assert near_copies.similar_documents(docs(spark, [])).count() == 0
 
 
+def test_links_count_once_where_a_block_is_empty(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_RUNS", 100)  # two blocks for each pair
+    texts = []
+    for i in range(12):
+        own = [f"w{i}x{k}" for k in range(90)]
+        texts += [" ".join(own), " ".join([*own[:-1], "other"])]
+    found = near_copies.similar_documents(docs(spark, list(enumerate(texts)))).collect()
+    assert [r["n_links"] for r in found] == [1] * 24
+
+
 def test_shared_passages(spark):
     rng = random.Random(6)
 
