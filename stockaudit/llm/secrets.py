@@ -1,7 +1,8 @@
-"""Secrets in texts: long tokens, judged by a random forest that removes the
+"""Secrets in texts: long tokens and assigned values, judged by a random forest that removes the
 false positives.
 
-A candidate is a run of at least 20 key characters. Hashes, identifiers, paths
+A candidate is a run of at least 20 key characters, or a value of at least 8
+characters after an assignment or a secret's name. Hashes, identifiers, paths
 and long words look much the same, so the forest weighs its length, the changes
 between letters and digits, the part that dictionary words cover, the path of
 the document and the neighbouring words. It is trained on labelled findings.
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions.joins import materialize
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+# A value may hold other signs, as passwords do, but a full stop does not end it.
+ASSIGNED = r"""(?<=[=:]["'`]{0,1})[^\s"'`,;()<>{}\[\]=:]{7,}[^\s"'`,;()<>{}\[\]=:.]"""
+CANDIDATE = f"{LONG}|{ASSIGNED}"
 # Words that the dictionary may hold: the most frequent ones around findings.
 DICTIONARY_WORDS = 400
 TREES, DEPTH = 40, 6
@@ -42,17 +46,25 @@ def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``path``, ``word`` (position among the words of the text),
     ``candidate``, and the two words ``before`` and the one ``after`` it."""
     words = F.split("text", r"\s+")
-    long = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("i"), w.alias("w"))), lambda x: x["w"].rlike(CANDIDATE))
+
+    def marked(word: Column, i: Column) -> Column:
+        """The word, after a ``=`` if the words before it name or assign it."""
+        last, other = (F.coalesce(F.get("words", i - k), F.lit("")) for k in (1, 2))
+        named = last.rlike(NAMES_SECRET) | (last.isin("is", "was") & other.rlike(NAMES_SECRET))
+        return F.when((F.length(word) >= 8) & (last.rlike("[=:]$") | named), F.concat(F.lit("="), word)).otherwise(word)
+
+    looked_at = F.transform("words", lambda w, i: F.struct(i.alias("i"), w.alias("w"), marked(w, i).alias("marked")))
+    held = F.filter(looked_at, lambda x: x["marked"].rlike(CANDIDATE))
     near = [F.coalesce(F.get("words", F.col("at.i") + k), F.lit("")) for k in (-2, -1, 1)]
     found = (
-        docs.filter(F.col("text").rlike(CANDIDATE))
+        docs.filter(F.col("text").rlike(f"{LONG}|[=:]|{NAMES_SECRET}"))
         .select("doc_id", "path", words.alias("words"))
-        .select("doc_id", "path", "words", F.explode(long).alias("at"))
+        .select("doc_id", "path", "words", F.explode(held).alias("at"))
     )
     return found.select(
         "doc_id", "path", F.col("at.i").alias("word"), F.col("at.w").alias("token"),
         F.concat_ws(" ", near[0], near[1]).alias("before"), near[2].alias("after"),
-        F.explode(F.regexp_extract_all("at.w", F.lit(CANDIDATE), F.lit(0))).alias("candidate"),
+        F.explode(F.regexp_extract_all("at.marked", F.lit(CANDIDATE), F.lit(0))).alias("candidate"),
     )
 
 
@@ -70,6 +82,7 @@ def measured(found: DataFrame, dictionary: list[str]) -> tuple[DataFrame, list[s
         "f_digits": share("[0-9]"),
         "f_capitals": share("[A-Z]"),
         "f_breaks": share("[+/_-]"),
+        "f_signs": share("[^A-Za-z0-9+/_-]"),
         "f_changes": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "f_case_changes": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "f_repeats": share(r"(.)(?=\1)"),

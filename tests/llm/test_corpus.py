@@ -203,3 +203,21 @@ def test_secrets_on_held_out_findings(spark):
     assert len(found ^ truth) <= 0.05 * rest.count()
     odd = spark.createDataFrame([(1, None, None), (2, "", "a"), (3, "x" * 100_000, None)], "doc_id long, text string, path string")
     assert secrets.find_secrets(odd, model).where("doc_id < 3").count() == 0
+
+
+def test_short_secrets(spark):
+    # Made-up passwords and keys, and plain values in the same places.
+    rng = random.Random(13)
+    signs = "abcdefghjkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789!$%"
+    rows, values = [], {}
+    for i in range(0, 600, 2):
+        values[i] = "".join(rng.choices(signs, k=rng.choice([8, 11, 16, 19])))
+        name = rng.choice(["password=", "api_key: ", 'token = "', "the password is "])
+        plain = "".join(rng.choices(["land", "haus", "wind", "berg"], k=rng.choice([2, 3, 4])))
+        rows += [(i, f'we {name}{values[i]}{name[-1] if name[-1] == chr(34) else ""} here', "src", True),
+                 (i + 1, f'we {rng.choice(["title=", "name: ", "the key "])}{plain} here', "src", False)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, path string, secret boolean")
+    model = secrets.train(table.where("doc_id < 400"))
+    found = {r["doc_id"]: r["candidate"] for r in secrets.find_secrets(table.where("doc_id >= 400"), model).collect()}
+    right = [i for i in range(400, 600, 2) if found.get(i) == values[i]]
+    assert len(right) >= 95 and sum(i % 2 for i in found) <= 5
