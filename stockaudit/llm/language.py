@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bounds of the training sample: rows per language, and characters of a text
-# that may enter it (longer texts are left out of training, not cut).
+# that may enter it (longer texts are left out of training, not cut). A language
+# with longer texts only is learned from those, up to as many characters in total.
 TRAINING_ROWS = 2_000
 TRAINING_CHARS = 20_000
 ORDER = 3
@@ -134,12 +135,17 @@ def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from about ``rows`` texts of each ``lang`` of ``labelled`` (``text``,
     ``lang``), chosen by a hash of the text. Rows with a null take no part."""
-    usable = labelled.filter(
-        F.col("lang").isNotNull() & (F.length("text") > 0) & (F.length("text") <= TRAINING_CHARS)
-    ).select("lang", "text")
-    sizes = usable.groupBy("lang").count().withColumnRenamed("lang", "of")
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = usable.join(F.broadcast(sizes), F.col("lang") == F.col("of")).filter(place * F.col("count") < rows)
+    size, place = F.length("text"), F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    usable = labelled.filter(F.col("lang").isNotNull() & (size > 0)).select("lang", "text", place.alias("place"))
+    short = size <= TRAINING_CHARS
+    sizes = usable.groupBy(F.col("lang").alias("of")).agg(
+        F.count_if(short).alias("short"), F.sum(size).alias("chars"), F.min("place").alias("least")
+    )
+    few = F.col("place") * F.col("chars") < rows * TRAINING_CHARS
+    chosen = F.when(F.col("short") > 0, short & (F.col("place") * F.col("short") < rows)).otherwise(
+        few | (F.col("place") == F.col("least"))
+    )
+    sample = usable.join(F.broadcast(sizes), F.col("lang") == F.col("of")).filter(chosen)
     counted = (
         sample.select("lang", "text").mapInPandas(_count_contexts, "lang string, gram long, times long")
         .groupBy("lang", "gram").agg(F.sum("times").alias("times")).toPandas()

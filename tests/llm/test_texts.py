@@ -89,6 +89,13 @@ def test_language_of_odd_texts(spark):
     assert by_id(language.identify(docs(spark, ["a"]), nothing))[0]["lang_pred"] == "und"
 
 
+def test_language_with_long_texts_only(spark):
+    long = docs(spark, ["die katze sitzt auf der matte " * 1000], "de")
+    learned = language.train(long.union(docs(spark, ["the cat sat on the mat"] * 5)))
+    assert learned.languages == ["de", "en"]
+    assert [found[0] for found in learned.predict(["die katze", "the cat"])] == ["de", "en"]
+
+
 # Made-up personal data.
 PRIVATE = "mail a.b@mail.example.com now. Call +1 (555) 555-0123 or 4111 1111 1111 1111 at 10.0.0.1 é 999.1.1.1"
 
