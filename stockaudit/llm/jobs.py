@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockaudit.llm import bpe, language, mixing, near_copies, passages, pii, repetition, topk
+from stockaudit.llm import bpe, language, lexical, mixing, near_copies, passages, pii, range_join, repetition, topk
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -51,3 +51,13 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents share with earlier ones."""
     return passages.shared_passages(read(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return lexical.ranked(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links with near duplicates and the one that stands for them."""
+    return range_join.near_duplicates(read(spark, folder, "embeddings"))

@@ -1,0 +1,17 @@
+"""Intermediate tables of the corpus operators."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from stockaudit.functions.joins import checkpoint_folder
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the session's checkpoint folder, for large
+    results that several steps read. A lost executor costs none of it."""
+    path = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
