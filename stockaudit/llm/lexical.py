@@ -1,10 +1,10 @@
 """Ranked lexical search of many items at once, by pipelined term partitioning.
 
 Documents are inverted in blocks: for each term of a block, the documents that
-hold it and how much an occurrence counts in them. The terms are dealt to owners,
-rare ones first. Items travel in bundles through the owners, one stage after the
-other, and carry a sparse list of scores per document. Each owner adds what its
-terms contribute; after the last one a block's best documents are final.
+hold it, how often, and their lengths. The terms are dealt to owners, rare ones
+first. Items travel in bundles through the owners, one stage after the other, and
+carry a sparse list of scores per document. Each owner adds what its terms
+contribute; after the last one a block's best documents are final.
 
 Scores only grow, so the k-th best score of an item after a stage is a bar for its
 result. A document whose score and whose share of all terms still to come stay
@@ -36,12 +36,17 @@ _BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).low
 
 # Documents and words after which a block is complete, and items in a bundle.
 BLOCK_DOCS = 8_192
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 BUNDLE_ITEMS = 256
 # Shares of the documents that hold a term from which on a later owner has it.
 OWNERS = (1 / 256, 1 / 16)
 
-POSTINGS = "block long, term string, docs array<int>, factors array<int>, ids array<long>"
+# No document gains more than this for one unit of a term's weight.
+MOST = 1_000_000
+# Bytes of item terms that are sent to all tasks; more of them are shuffled.
+BROADCAST_BYTES = 64 << 20
+
+POSTINGS = "block long, term string, docs array<int>, times array<int>, sizes array<int>, ids array<long>"
 SCORES = "bundle int, block long, item_id long, docs array<int>, scores array<long>, heads array<long>"
 
 
@@ -49,53 +54,52 @@ def terms(text: str) -> list[bytes]:
     return text.encode().translate(_BYTES).split()
 
 
-def inverted(ids: list[int], texts: list[list[bytes]], n_docs: int, n_terms: int) -> pd.DataFrame:
-    """The postings of a block. Documents are numbered by id; ``factors`` is what
-    one unit of a term's weight adds to a document's score."""
-    order = sorted(range(len(ids)), key=ids.__getitem__)
-    texts = [texts[i] for i in order]
-    sizes = np.array(list(map(len, texts)), dtype=np.int64)
-    codes, names = pd.factorize(np.array([t for text in texts for t in text], dtype=object))
-    place, times = np.unique(codes * len(ids) + np.repeat(np.arange(len(ids)), sizes), return_counts=True)
-    code, doc = np.divmod(place, len(ids))
-    length = 100 - 75 + 75 * sizes[doc] * n_docs // n_terms
-    factor = 1_000_000_000 * times // (1000 * times + 8 * length)
-    cuts = np.flatnonzero(np.diff(code)) + 1
-    return pd.DataFrame(
-        {
-            "term": ["", *(t.decode() for t in names)],
-            "docs": [None, *np.split(doc.astype(np.int32), cuts)],
-            "factors": [None, *np.split(factor.astype(np.int32), cuts)],
-            "ids": [np.array(ids)[order], *[None] * len(names)],
-        }
-    )
-
-
-def _inverter(n_docs: int, n_terms: int):
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, ids, texts, words = TaskContext.get().partitionId() << 32, [], [], 0
-
-        def block() -> pd.DataFrame:
-            return inverted(ids, texts, n_docs, n_terms).assign(block=number)[["block", "term", "docs", "factors", "ids"]]
-
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = terms(text)
-                if not found:
-                    continue
-                ids.append(doc_id)
-                texts.append(found)
-                words += len(found)
-                if len(ids) == BLOCK_DOCS or words >= BLOCK_WORDS:
-                    yield block()
-                    number, ids, texts, words = number + 1, [], [], 0
-        if ids:
-            yield block()
-
-    return blocks
-
-
-def _stage(k: int, last: bool):
+class Block:
+    """Documents to be inverted together, each word kept as a number."""
+
+    def __init__(self, number: int):
+        self.number, self.ids, self.codes = number, [], []
+        self.words: dict[bytes, int] = {}
+        self.n_words = 0
+
+    def add(self, doc_id: int, found: list[bytes]) -> None:
+        words = self.words
+        self.ids.append(doc_id)
+        self.codes.append(np.array([words.setdefault(t, len(words)) for t in found], dtype=np.int32))
+        self.n_words += len(found)
+
+    def postings(self) -> pd.DataFrame:
+        """A row per term with its documents, numbered by id, its number in them and
+        their lengths; and one row for the term ``''`` with all ids and lengths."""
+        order = np.argsort(self.ids, kind="stable")
+        sizes = np.array([len(self.codes[i]) for i in order], dtype=np.int32)
+        places = np.concatenate([self.codes[i] for i in order]).astype(np.int64) * len(order)
+        places += np.repeat(np.arange(len(order)), sizes)
+        places, times = np.unique(places, return_counts=True)
+        code, doc = np.divmod(places, len(order))
+        cuts = np.flatnonzero(np.diff(code)) + 1
+        columns = {"docs": doc.astype(np.int32), "times": times.astype(np.int32), "sizes": sizes[doc]}
+        rows = pd.DataFrame({name: np.split(values, cuts) for name, values in columns.items()})
+        rows["term"] = [t.decode() for t in self.words]
+        rows["ids"] = None
+        whole = pd.DataFrame({"term": [""], "docs": [None], "times": [None], "sizes": [sizes], "ids": [np.array(self.ids)[order]]})
+        return pd.concat([whole, rows]).assign(block=self.number)[["block", "term", "docs", "times", "sizes", "ids"]]
+
+
+def _inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    block = Block(TaskContext.get().partitionId() << 32)
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            if found := terms(text):
+                block.add(doc_id, found)
+            if len(block.ids) == BLOCK_DOCS or block.n_words >= BLOCK_WORDS:
+                yield block.postings()
+                block = Block(block.number + 1)
+    if block.ids:
+        yield block.postings()
+
+
+def _stage(k: int, last: bool, n_docs: int, n_terms: int):
     """One owner's work on a bundle and a block: add the contributions of its terms
     to the scores that the bundle brings along."""
 
@@ -113,12 +117,13 @@ def _stage(k: int, last: bool):
             before = scores.setdefault(item, np.zeros(size, np.int64))
             if least > 0:
                 outside[item] = before < least
-        for docs, factors, items, weights in zip(
-            postings["docs"], postings["factors"], postings["items"], postings["weights"], strict=True
+        for docs, times, sizes, items, weights in zip(
+            *(postings[c] for c in ("docs", "times", "sizes", "items", "weights")), strict=True
         ):
-            factors = factors.astype(np.int64)
+            length = 100 - 75 + 75 * sizes.astype(np.int64) * n_docs // n_terms
+            gains = 1_000_000_000 * times.astype(np.int64) // (1000 * times.astype(np.int64) + 8 * length)
             for item, weight in zip(items, weights, strict=True):
-                scores[item][docs] += weight * factors
+                scores[item][docs] += weight * gains
         rows = []
         for item, values in scores.items():
             if item in outside:
@@ -155,24 +160,28 @@ def ranked(docs: DataFrame, items: DataFrame, k: int = K) -> DataFrame:
     equal texts count once, different ones together. Without documents or items the
     result is empty."""
     named = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    size = F.regexp_count("text", F.lit(TERM))
-    total = named.select(size.alias("n")).agg(F.count_if(F.col("n") > 0).alias("docs"), F.sum("n").alias("terms")).first()
-    n_docs, n_terms = total["docs"], max(1, total["terms"] or 0)
-
     asked = materialize(_asked(items))
-    bundles = max(1, -(-asked.select("item_id").distinct().count() // BUNDLE_ITEMS))
+    size = asked.agg(F.count_distinct("item_id").alias("items"), F.sum(F.octet_length("term") + 100).alias("bytes")).first()
+    bundles = max(1, -(-size["items"] // BUNDLE_ITEMS))
+
+    def sized(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if (size["bytes"] or 0) <= BROADCAST_BYTES else df
+
     wanted = asked.select("term").distinct().union(docs.sparkSession.createDataFrame([("",)], "term string"))
-    index = stored(named.mapInPandas(_inverter(n_docs, n_terms), POSTINGS).join(wanted, "term", "left_semi"))
+    index = stored(named.mapInPandas(_inverted, POSTINGS).join(sized(wanted), "term", "left_semi"))
+    blocks = index.filter("term = ''").select("block", "ids", "sizes")
+    words = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
+    total = blocks.agg(F.sum(F.size("ids")).alias("docs"), F.sum(words).alias("terms")).first()
+    n_docs, n_terms = total["docs"] or 0, total["terms"] or 1
 
-    held_by = index.filter("term != ''").groupBy("term").agg(
-        F.sum(F.size("docs")).alias("df"), F.max(F.array_max("factors")).cast("long").alias("most")
-    )
+    held_by = index.filter("term != ''").groupBy("term").agg(F.sum(F.size("docs")).alias("df"))
     weight = F.floor(1000 * F.log(F.lit(2.0 * n_docs + 2) / (2 * F.col("df") + 1)))
     owner = sum((F.col("df") > share * n_docs).cast("int") for share in OWNERS)
+    to_come = Window.partitionBy("item_id").orderBy(F.desc("owner"))
     travelling = materialize(
         asked.join(held_by, "term")
         .withColumns({"weight": F.col("times") * weight, "owner": owner})
-        .withColumn("rest", F.sum(F.col("weight") * F.col("most")).over(Window.partitionBy("item_id").orderBy(F.desc("owner"))))
+        .withColumn("rest", F.sum(F.col("weight") * MOST).over(to_come))
         .withColumn("bundle", F.pmod(F.xxhash64("item_id"), F.lit(bundles)).cast("int"))
         .select("bundle", "item_id", "term", "owner", "weight", "rest")
     )
@@ -192,17 +201,16 @@ def ranked(docs: DataFrame, items: DataFrame, k: int = K) -> DataFrame:
             .select("bundle", "term", F.col("asked.item_id").alias("items"),
                     F.col("asked.weight").alias("weights"), F.col("asked.least").alias("least"))
         )
-        postings = index.drop("ids").join(requests, "term").groupBy("bundle", "block")
+        postings = index.drop("ids").join(sized(requests), "term").groupBy("bundle", "block")
         last = stage == len(OWNERS)
-        scores = scores.groupBy("bundle", "block").cogroup(postings).applyInPandas(_stage(k, last), SCORES)
+        scores = scores.groupBy("bundle", "block").cogroup(postings).applyInPandas(_stage(k, last, n_docs, n_terms), SCORES)
         if not last:
             scores = materialize(scores)
 
     best = scores.select("item_id", "block", F.explode(F.arrays_zip("docs", "scores")).alias("found"))
-    ids = index.filter("term = ''").select("block", "ids")
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
     return (
-        best.join(ids, "block")
+        best.join(blocks, "block")
         .select("item_id", F.get("ids", F.col("found.docs")).alias("doc_id"), F.col("found.scores").alias("score"))
         .withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)
