@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockaudit.llm import bpe, language, lexical, mixing, near_copies, passages, pii, range_join, repetition, topk
+from stockaudit.llm import (
+    alignment,
+    bpe,
+    language,
+    lexical,
+    mixing,
+    near_copies,
+    passages,
+    pii,
+    range_join,
+    repetition,
+    topk,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -61,3 +73,8 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links with near duplicates and the one that stands for them."""
     return range_join.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.aligned(read(spark, folder, "documents"))

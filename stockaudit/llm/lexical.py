@@ -86,17 +86,20 @@ class Block:
         return pd.concat([whole, rows]).assign(block=self.number)[["block", "term", "docs", "times", "sizes", "ids"]]
 
 
-def _inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    block = Block(TaskContext.get().partitionId() << 32)
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            if found := terms(text):
-                block.add(doc_id, found)
-            if len(block.ids) == BLOCK_DOCS or block.n_words >= BLOCK_WORDS:
-                yield block.postings()
-                block = Block(block.number + 1)
-    if block.ids:
-        yield block.postings()
+def _inverter():
+    def inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block = Block(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                if found := terms(text):
+                    block.add(doc_id, found)
+                if len(block.ids) >= BLOCK_DOCS or block.n_words >= BLOCK_WORDS:
+                    yield block.postings()
+                    block = Block(block.number + 1)
+        if block.ids:
+            yield block.postings()
+
+    return inverted
 
 
 def _stage(k: int, last: bool, n_docs: int, n_terms: int):
@@ -168,7 +171,7 @@ def ranked(docs: DataFrame, items: DataFrame, k: int = K) -> DataFrame:
         return F.broadcast(df) if (size["bytes"] or 0) <= BROADCAST_BYTES else df
 
     wanted = asked.select("term").distinct().union(docs.sparkSession.createDataFrame([("",)], "term string"))
-    index = stored(named.mapInPandas(_inverted, POSTINGS).join(sized(wanted), "term", "left_semi"))
+    index = stored(named.mapInPandas(_inverter(), POSTINGS).join(sized(wanted), "term", "left_semi"))
     blocks = index.filter("term = ''").select("block", "ids", "sizes")
     words = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
     total = blocks.agg(F.sum(F.size("ids")).alias("docs"), F.sum(words).alias("terms")).first()
