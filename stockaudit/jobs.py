@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stockaudit.operators import classify as C
 from stockaudit.operators import docs as D
 from stockaudit.operators import feed as FD
-from stockaudit.operators import impact, retention
+from stockaudit.operators import alarms, impact, retention, typing_errors
+from stockaudit.operators import movements as MV
 from stockaudit.operators import rules as R
 from stockaudit.operators import snapshot as S
 from stockaudit.operators import summaries as SM
+from stockaudit.plans import activity
 from stockaudit.plans import audit as A
 from stockaudit.plans import history as H
 from stockaudit.plans import increments as INC
 from stockaudit.plans import periods
+from stockaudit.plans.incremental_audit import add_to_report
 from stockaudit.sources import sinks as K
 from stockaudit.sources import tables as TB
 
@@ -39,6 +42,8 @@ AS_OF_CUTOFF = dt.datetime(2025, 7, 1)
 CHANGES_FROM = dt.datetime(2025, 1, 1)
 CHANGES_TO = dt.datetime(2025, 7, 1)
 MERGE_CUTOFF = dt.datetime(2025, 7, 1)
+INCREMENTS = (dt.datetime(2025, 7, 1), dt.datetime(2025, 10, 1))
+POSTED_MONTHS = (dt.date(2024, 1, 1), dt.date(2025, 12, 1))
 RETENTION_AS_OF = dt.datetime(2026, 1, 1)
 
 
@@ -145,6 +150,30 @@ def snapshot_increment_merge(spark, folder):
     return INC.snapshot_increment_merge(spark, t.stock, t.table_name("merged_snapshot"), MERGE_CUTOFF)
 
 
+def posting_reversals(spark, folder):
+    return MV.posting_reversals(Tables(spark, folder).stock)
+
+
+def stock_age_fifo(spark, folder):
+    return MV.stock_age_fifo(Tables(spark, folder).stock)
+
+
+def negative_stock_periods(spark, folder):
+    return MV.negative_stock_periods(Tables(spark, folder).stock)
+
+
+def late_posting_alarms(spark, folder):
+    return alarms.late_posting_alarms(Tables(spark, folder).stock)
+
+
+def active_batches_per_period(spark, folder):
+    """Batches that each plant moved, for every run of months in which stock was
+    posted, from the stored daily sketches."""
+    t = Tables(spark, folder)
+    daily = activity.store_daily_batches(spark, t.stock, t.table_name("daily_batches"))
+    return activity.batches_per_period(daily, *POSTED_MONTHS)
+
+
 # Batch checks and rules -----------------------------------------------------------
 
 def batch_checks_per_row(spark, folder):
@@ -281,6 +310,15 @@ def batch_quality_report_publish(spark, folder):
     return K.publish(spark, _report(t), t.table_name("batch_quality_report"))
 
 
+def batch_audit_incremental(spark, folder):
+    """The stored report after a first run and two increments."""
+    t = Tables(spark, folder)
+    name = t.table_name("incremental_audit")
+    for start, end in zip((None, *INCREMENTS), (*INCREMENTS, None), strict=True):
+        report = add_to_report(spark, t.stock, t.categories, t.catalogue, name, start, end)
+    return report
+
+
 def tagged_findings(spark, folder):
     t = Tables(spark, folder)
     return A.tagged_findings(t.snapshot, t.allowed)
@@ -374,6 +412,10 @@ def reposting_worklist(spark, folder):
     return SM.reposting_worklist(Tables(spark, folder).snapshot)
 
 
+def mistyped_batches(spark, folder):
+    return typing_errors.mistyped_batches(Tables(spark, folder).stock)
+
+
 def report_retention(spark, folder):
     versions = spark.read.parquet(Tables(spark, folder).path("published_versions"))
     return retention.report_retention(versions, RETENTION_AS_OF)

@@ -57,7 +57,26 @@ def with_slot_key(df: DataFrame) -> DataFrame:
     return df.withColumn("slot_key", X.slot_key())
 
 
-def slot_stats(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def _with_validity(lines: DataFrame, invalid: Column) -> DataFrame:
+    return lines.withColumn("invalid_line", invalid).withColumn(
+        "valid_line", ~(F.col("invalid_line") & X.all_not_null(BATCH_KEY))
+    )
+
+
+def line_checks(snap: DataFrame) -> DataFrame:
+    """Add ``slot_key``, the checks and the flags ``invalid_line`` and
+    ``valid_line`` (never NULL) of the format classifier, all of which depend on
+    nothing but the line itself."""
+    cols = check_columns()
+    checked = (
+        with_slot_key(snap)
+        .withColumns({c: cols[c] for c in ("is_numeric", "has_space", "blocked", "has_stock", "no_stock")})
+        .withColumn("unblocked", X.is_unblocked("deletion_flag"))
+    )
+    return _with_validity(checked, X.is_true(cols["invalid"]))
+
+
+def slot_stats(rows: DataFrame) -> DataFrame:
     """Per non-NULL slot key: ``crowded`` (more than one distinct batch value
     over all lines) and, for each classifier, ``multi_<mode>`` (more than
     one distinct batch value among the slot's valid, unblocked lines). A
@@ -73,7 +92,6 @@ def slot_stats(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     each population. Only distinct pairs are shuffled, so a slot holding a
     third of all rows still sends one row per batch value and task.
     """
-    keys = list(keys or [])
     cols = check_columns()
     unblocked = X.is_true(X.is_unblocked("deletion_flag"))
     keyed = X.all_not_null(BATCH_KEY)
@@ -85,17 +103,16 @@ def slot_stats(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
         "dup": unblocked & ~spaced_or_numeric,
     }
     pairs = (
-        rows.select(*keys, X.slot_key().alias("slot_key"), *BATCH_KEY, "deletion_flag")
+        rows.select(X.slot_key().alias("slot_key"), *BATCH_KEY, "deletion_flag")
         .where(F.col("slot_key").isNotNull())
-        .groupBy(*keys, "slot_key", "batch")
+        .groupBy("slot_key", "batch")
         .agg(*[F.max(F.when(cond, 1).otherwise(0)).alias(f"_{n}") for n, cond in populations.items()])
     )
-    counts = pairs.groupBy(*keys, "slot_key").agg(
+    counts = pairs.groupBy("slot_key").agg(
         F.count(F.lit(1)).alias("_all"), *[F.sum(f"_{n}").alias(f"_{n}") for n in populations]
     )
     crowded = F.col("_all") > 1
     return counts.select(
-        *keys,
         "slot_key",
         crowded.alias("crowded"),
         (F.col("_fmt") > 1).alias(f"multi_{FORMAT_MODE}"),
@@ -106,7 +123,6 @@ def slot_stats(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def classify(
     snap: DataFrame,
     mode: str = FORMAT_MODE,
-    keys: list[str] | None = None,
     rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``slot_key``, the checks, the classifier's ``invalid_line`` and
@@ -126,29 +142,21 @@ def classify(
     """
     if mode not in MODES:
         raise ValueError(f"unknown classifier mode {mode!r}; expected one of {MODES}")
-    keys = list(keys or [])
-    cols = check_columns()
     # Only slots with a fact set are kept (a line whose slot is absent gets
     # FALSE), which shrinks the joined side to the few flagged slots.
     stats = (
-        slot_stats(snap if rows is None else rows, keys)
-        .select(*keys, "slot_key", "crowded", F.col(f"multi_{mode}").alias("multi_batch_slot"))
+        slot_stats(snap if rows is None else rows)
+        .select("slot_key", "crowded", F.col(f"multi_{mode}").alias("multi_batch_slot"))
         .where(F.col("multi_batch_slot") | (F.col("crowded") & F.lit(mode == DUPLICATE_MODE)))
     )
     df = (
-        with_slot_key(snap)
-        .withColumns({c: cols[c] for c in ("is_numeric", "has_space", "blocked", "has_stock", "no_stock")})
-        .withColumn("unblocked", X.is_unblocked("deletion_flag"))
-        .join(stats, [*keys, "slot_key"], "left")
+        line_checks(snap)
+        .join(stats, "slot_key", "left")
         .withColumns({c: X.is_true(F.col(c)) for c in ("crowded", "multi_batch_slot")})
     )
     if mode == FORMAT_MODE:
-        invalid = X.is_true(cols["invalid"])
-    else:
-        invalid = F.col("crowded") & X.is_true(F.col("is_numeric") | F.col("has_space"))
-    return df.withColumn("invalid_line", invalid).withColumn(
-        "valid_line", ~(F.col("invalid_line") & X.all_not_null(BATCH_KEY))
-    )
+        return df
+    return _with_validity(df, F.col("crowded") & X.is_true(F.col("is_numeric") | F.col("has_space")))
 
 
 def invalid_batches(snap: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ steps compose into one plan that Catalyst optimises as a whole.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +29,6 @@ def pad_dimensions(df: DataFrame, blank: list[str] = BATCH_LEVEL_DIMS, dims: lis
     return df.select(*[F.lit("").alias(c) if c in blank else F.col(c) for c in dims])
 
 
-def distinct_combinations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct values of ``cols`` (NULLs compare equal); one aggregate with a
-    map-side partial step."""
-    return df.select(*cols).distinct()
-
-
 def duplicate_keys(pairs: DataFrame, key: str, more_than: int = 1) -> DataFrame:
     """Values of ``key`` (non-NULL) occurring in more than ``more_than`` rows
     of ``pairs``, with their count ``n``."""
@@ -48,12 +40,6 @@ def duplicate_keys(pairs: DataFrame, key: str, more_than: int = 1) -> DataFrame:
     )
 
 
-def rows_with_key(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (semi join; NULL never
-    matches)."""
-    return df.join(keys, on, "left_semi")
-
-
 def missing_combinations(expected: DataFrame, actual: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``expected`` with no row of ``actual`` equal on ``on`` (anti
     join; a NULL never matches, so such rows are always kept)."""
@@ -81,19 +67,10 @@ def label_findings(findings: DataFrame, labels: DataFrame) -> DataFrame:
     return findings.join(labels.select("rule_code", "rule_label"), "rule_code")
 
 
-def count_findings(labelled: DataFrame, keys: list[str] | None = None, dims: list[str] = DIMS) -> DataFrame:
+def count_findings(labelled: DataFrame, dims: list[str] = DIMS) -> DataFrame:
     """Number of (finding, catalogue row) pairs per line and label; the label
     replaces the code."""
-    keys = list(keys or [])
-    return labelled.groupBy(*keys, *dims, "rule_label").agg(F.count(F.lit(1)).alias("finding_count"))
-
-
-def union_findings(*findings: DataFrame, distinct: bool = True) -> DataFrame:
-    """Union of tagged findings by column name; ``distinct`` removes repeats
-    as a SQL UNION does (not needed when every input carries its own code
-    and has unique rows)."""
-    out = reduce(DataFrame.unionByName, findings)
-    return out.distinct() if distinct else out
+    return labelled.groupBy(*dims, "rule_label").agg(F.count(F.lit(1)).alias("finding_count"))
 
 
 def first_rows(df: DataFrame, cols: list[str], n: int = 10, order_by: list[str] | None = None) -> DataFrame:
@@ -104,13 +81,3 @@ def first_rows(df: DataFrame, cols: list[str], n: int = 10, order_by: list[str]
     if order_by:
         out = out.orderBy(*order_by)
     return out.limit(n)
-
-
-def to_text(c: str | Column) -> Column:
-    """A number as text."""
-    return (F.col(c) if isinstance(c, str) else c).cast("string")
-
-
-def char_length(c: str | Column) -> Column:
-    """Length in characters (not bytes)."""
-    return F.length(F.col(c) if isinstance(c, str) else c)

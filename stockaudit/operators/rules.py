@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import checks as X
 from stockaudit.operators.classify import FORMAT_MODE, classify, with_slot_key
-from stockaudit.operators.relational import project_dimensions, unmatched_reference
-from stockaudit.schema import BATCH_LEVEL_DIMS, DIMS
+from stockaudit.operators.relational import (
+    duplicate_keys,
+    expected_categories,
+    missing_combinations,
+    pad_dimensions,
+    project_dimensions,
+    unmatched_reference,
+)
+from stockaudit.schema import BATCH_LEVEL_DIMS, COVERAGE_KEY, DIMS
 
 
 def line_rule_conditions() -> dict[str, Column]:
@@ -87,13 +94,7 @@ def slot_batch_pairs(snap: DataFrame, mode: str = FORMAT_MODE) -> DataFrame:
 def slots_with_several_batches(snap: DataFrame, mode: str = FORMAT_MODE) -> DataFrame:
     """Non-NULL slot keys with their number of distinct batch values (NULL
     counting as one), kept when above 1."""
-    return (
-        slot_batch_pairs(snap, mode)
-        .where(F.col("slot_key").isNotNull())
-        .groupBy("slot_key")
-        .agg(F.count(F.lit(1)).alias("batch_count"))
-        .where(F.col("batch_count") > 1)
-    )
+    return duplicate_keys(slot_batch_pairs(snap, mode), "slot_key").withColumnRenamed("n", "batch_count")
 
 
 def distinct_allowed(allowed: DataFrame) -> DataFrame:
@@ -104,7 +105,6 @@ def distinct_allowed(allowed: DataFrame) -> DataFrame:
 def rule6_missing_allowed_category(
     snap: DataFrame,
     allowed: DataFrame,
-    keys: list[str] | None = None,
     rows: DataFrame | None = None,
 ) -> DataFrame:
     """For every material, plant and grid value, the allowed categories of
@@ -116,16 +116,9 @@ def rule6_missing_allowed_category(
     reported. ``rows`` (raw postings) may stand in for ``snap``; the result
     is the same, and the distinct rows are reduced before they are shuffled.
     """
-    keys = list(keys or [])
     src = snap if rows is None else rows
-    covered = [*keys, "material", "sales_org", "grid_value", "stock_category"]
-    places = src.select(*keys, "material", "material_type", "sales_org", "plant", "grid_value").distinct()
-    missing = places.join(distinct_allowed(allowed), "sales_org").join(
-        src.select(*covered).distinct(), covered, "left_anti"
-    )
-    return missing.select(
-        *keys, *[F.lit("").alias(c) if c in BATCH_LEVEL_DIMS else F.col(c) for c in DIMS]
-    )
+    place = ["material", "material_type", "sales_org", "plant", "grid_value"]
+    return pad_dimensions(missing_combinations(expected_categories(src, allowed, place), src, COVERAGE_KEY))
 
 
 def rule7_valuation_mismatch(snap: DataFrame) -> DataFrame:

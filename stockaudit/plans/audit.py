@@ -13,9 +13,7 @@ Stages::
 Seven rules are flags on one snapshot row, so the snapshot is scanned once
 for them and exploded into one finding per code; only rule 6 makes new rows.
 Each branch carries its own code and each snapshot row is unique, so the
-union needs no de-duplication. ``keys`` adds leading columns (such as a cutoff
-time) to every grouping and join key, which runs several independent audits
-in one job.
+union needs no de-duplication.
 """
 
 from __future__ import annotations
@@ -40,30 +38,26 @@ from stockaudit.sources.tables import (
 )
 
 
-def audit_findings(
-    snap: DataFrame,
-    allowed: DataFrame,
-    mode: str = FORMAT_MODE,
-    keys: list[str] | None = None,
-    rows: DataFrame | None = None,
-) -> DataFrame:
-    """All findings of the eight rules: ``keys``, DIMS and ``rule_code``,
-    one row per (line, code). ``rows``, the raw postings behind ``snap``,
-    lets the slot and coverage aggregates read postings directly."""
-    keys = list(keys or [])
-    lines = classify(snap, mode, keys, rows)
-    lines = mark_allowed(lines, allowed)
+def findings_of_lines(lines: DataFrame, allowed: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """The findings of classified ``lines`` that make up whole materials: DIMS and
+    ``rule_code``, one row per (line, code)."""
     conds = line_rule_conditions()
     codes = F.array_compact(
         F.array(*[F.when(cond, F.lit(code)) for code, cond in sorted(conds.items())])
     )
-    per_line = lines.select(*keys, *DIMS, F.explode(codes).alias("rule_code"))
-    missing = rule6_missing_allowed_category(snap, allowed, keys, rows).withColumn(
-        "rule_code", F.lit("6")
-    )
+    per_line = mark_allowed(lines, allowed).select(*DIMS, F.explode(codes).alias("rule_code"))
+    missing = rule6_missing_allowed_category(lines, allowed, rows).withColumn("rule_code", F.lit("6"))
     return per_line.unionByName(missing)
 
 
+def audit_findings(
+    snap: DataFrame, allowed: DataFrame, mode: str = FORMAT_MODE, rows: DataFrame | None = None
+) -> DataFrame:
+    """All findings of the eight rules. ``rows``, the raw postings behind ``snap``,
+    lets the slot and coverage aggregates read postings directly."""
+    return findings_of_lines(classify(snap, mode, rows), allowed, snap if rows is None else rows)
+
+
 def tagged_findings(snap: DataFrame, allowed: DataFrame, mode: str = FORMAT_MODE) -> DataFrame:
     """Findings tagged with their rule code and a measure of 1."""
     return tag_findings(audit_findings(snap, allowed, mode), F.col("rule_code"))
@@ -84,9 +78,7 @@ def labels_one_to_one(labels: DataFrame, codes: list[str] = RULE_CODES) -> bool:
     return stats["n"] == stats["codes"] == stats["labels"] and not stats["null_label"]
 
 
-def label_and_count(
-    findings: DataFrame, labels: DataFrame, keys: list[str] | None = None
-) -> DataFrame:
+def label_and_count(findings: DataFrame, labels: DataFrame) -> DataFrame:
     """Pair each finding with every catalogue row of its code (findings
     without one are dropped) and count pairs per line and label: codes that
     share a label merge, a repeated catalogue row counts twice.
@@ -97,9 +89,8 @@ def label_and_count(
     """
     labelled = label_findings(findings, labels)
     if labels_one_to_one(labels):
-        keys = list(keys or [])
-        return labelled.select(*keys, *DIMS, "rule_label", F.lit(1).cast("long").alias("finding_count"))
-    return count_findings(labelled, keys)
+        return labelled.select(*DIMS, "rule_label", F.lit(1).cast("long").alias("finding_count"))
+    return count_findings(labelled)
 
 
 def report_from_snapshot(
@@ -107,14 +98,13 @@ def report_from_snapshot(
     categories: DataFrame,
     catalogue: DataFrame,
     mode: str = FORMAT_MODE,
-    keys: list[str] | None = None,
     rows: DataFrame | None = None,
 ) -> DataFrame:
     """The labelled report for the lines of ``snap`` (``rows``: the raw
     postings behind it, if at hand)."""
     allowed = allowed_categories(categories)
-    findings = audit_findings(snap, allowed, mode, keys, rows)
-    return label_and_count(findings, rule_labels(catalogue), keys)
+    findings = audit_findings(snap, allowed, mode, rows)
+    return label_and_count(findings, rule_labels(catalogue))
 
 
 def batch_quality_report(

@@ -1,65 +1,30 @@
 """Incremental maintenance of a stored stock snapshot.
 
-A stored snapshot holds line sums and each line's latest extraction time. A run
-adds the line sums of the postings that no earlier run added. Which ones those
-are is read from a log: every run writes a new version of the snapshot, and then
-one log row that names the version and the extraction interval it added. That
-row is the commit. A run that stops before it leaves nothing behind that counts,
-and a table that still points at an older version is put right by the next run.
-
-Runs on one table follow each other; two at a time are not supported.
+A stored snapshot holds line sums and each line's latest extraction time. A run adds
+the line sums of the postings that no earlier run added, and rewrites only the
+buckets of the materials that these postings belong to.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stockaudit.functions.checks import ntz
+from stockaudit.functions.joins import materialize
 from stockaudit.operators.snapshot import sum_buckets
 from stockaudit.schema import DIMS, QTYS, SUM_TYPE
-from stockaudit.sources.sinks import new_location, quote_name, scratch_root
-
-LOG_SCHEMA = "run long, interval_start timestamp_ntz, interval_end timestamp_ntz, location string"
-TICK = dt.timedelta(microseconds=1)
-
-
-def _log_path(spark: SparkSession, name: str, root: str | None) -> str:
-    return f"{scratch_root(spark, root)}/{name}/_merges"
-
-
-def merge_log(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """The recorded runs of table ``name``, none before the first."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(spark, name, root))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LOG_SCHEMA)
+from stockaudit.sources.buckets import TICK, Store
 
-
-def _within(start: dt.datetime | None, end: dt.datetime | None) -> Column:
-    """Extracted in [start, end); ``None`` is open."""
-    inside = F.lit(True)
-    if start is not None:
-        inside &= F.col("extracted_at") >= ntz(start)
-    if end is not None:
-        inside &= F.col("extracted_at") < ntz(end)
-    return inside
-
-
-def _joined(intervals: list[tuple]) -> list[tuple]:
-    """Intervals with those that touch or overlap put together."""
-    result: list[tuple] = []
-    for start, end in sorted(intervals, key=lambda i: (i[0] is not None, i[0])):
-        if result and (start is None or start <= result[-1][1]):
-            result[-1] = (result[-1][0], max(result[-1][1], end))
-        else:
-            result.append((start, end))
-    return result
+LINES = T.StructType(
+    [
+        *[T.StructField(c, T.StringType()) for c in DIMS],
+        *[T.StructField(q, SUM_TYPE) for q in QTYS],
+        T.StructField("last_extracted_at", T.TimestampNTZType()),
+    ]
+)
 
 
 def _line_sums(rows: DataFrame, latest: str) -> DataFrame:
@@ -69,15 +34,6 @@ def _line_sums(rows: DataFrame, latest: str) -> DataFrame:
     )
 
 
-def _point_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE TABLE {quote_name(name)} USING parquet LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {quote_name(name)}")
-    return spark.table(name)
-
-
 def merge_interval(
     spark: SparkSession,
     stock: DataFrame,
@@ -85,32 +41,26 @@ def merge_interval(
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
     root: str | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Add the postings extracted in [start, end) that the stored snapshot
-    ``name`` does not hold yet, and return the table: line sums and
-    ``last_extracted_at``. ``None`` leaves an end open, so without an interval a
-    run adds whatever has arrived since the last one. A run that finds nothing
-    new changes nothing."""
-    runs = merge_log(spark, name, root).orderBy("run").collect()
-    done = _joined([(r["interval_start"], r["interval_end"]) for r in runs])
-    fresh = stock.where(_within(start, end))
-    for added in done:
-        fresh = fresh.where(~_within(*added))
+    ``name`` does not hold yet, and return it: line sums and ``last_extracted_at``.
+    ``None`` leaves an end open, so without an interval a run adds whatever has
+    arrived since the last one. A run that finds nothing new changes nothing.
+
+    An interval counts as added up to its latest posting. Rows that arrive later
+    with an earlier extraction time are not seen, so the feed has to deliver in
+    order of extraction. Readers find the snapshot under ``name`` in the catalog."""
+    store = Store(spark, name, root, buckets)
+    fresh = store.not_added(stock, start, end)
     latest = fresh.agg(F.max("extracted_at")).first()[0]
-    if latest is None and runs:
-        return _point_table(spark, name, runs[-1]["location"])
-
-    merged = _line_sums(fresh, "extracted_at")
-    if runs:
-        stored = spark.read.parquet(runs[-1]["location"])
-        merged = _line_sums(stored.unionByName(merged), "last_extracted_at")
-    location = new_location(spark, name, root)
-    merged.write.format("parquet").mode("errorifexists").save(location)
-    if latest is not None:
-        # The interval ends with the latest posting seen: more may arrive before ``end``.
-        run = (len(runs), start, latest + TICK, location)
-        spark.createDataFrame([run], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(spark, name, root))
-    return _point_table(spark, name, location)
+    if latest is not None or not store.runs:
+        changes = materialize(_line_sums(fresh, "extracted_at"))
+        touched = store.touched(changes, "material")
+        lines = store.read("lines", LINES, touched).unionByName(changes)
+        store.write("lines", _line_sums(lines, "last_extracted_at"), "material", touched)
+        store.commit(start, latest and latest + TICK)
+    return store.publish("lines", LINES, name)
 
 
 def snapshot_increment_merge(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
+import pytest
 from conftest import data_dir
+from helpers import duck_connect, duck_rows
+from pyspark.sql import functions as F
 from stockaudit import jobs
 from stockaudit.functions import checks as X
 
@@ -82,3 +83,19 @@ def test_sampled_rates_are_near_the_exact_ones(spark):
         assert 0 < r["flagged_lines"] <= r["sample_lines"]
         error = 5 * (exact[label] * (1 - exact[label]) / r["sample_lines"]) ** 0.5 + 0.01
         assert abs(r["share"] - exact[label]) < error
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_active_batches_stay_within_the_stated_error(spark, folder):
+    sql = """
+    WITH months AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH))::DATE AS m),
+    moved AS (SELECT DISTINCT plant, material, batch, date_trunc('month', posted_at)::DATE AS month
+              FROM batch_stock WHERE batch IS NOT NULL)
+    SELECT plant, strftime(a.m, '%Y-%m'), strftime(b.m, '%Y-%m'), count(DISTINCT (material, batch))
+    FROM months a JOIN months b ON a.m <= b.m JOIN moved ON month BETWEEN a.m AND b.m GROUP BY ALL
+    """
+    exact = {r[:3]: r[3] for r in duck_rows(duck_connect(data_dir(folder), ["batch_stock"]), sql)}
+    found = {tuple(r)[:3]: r["batches"] for r in jobs.active_batches_per_period(spark, data_dir(folder)).collect()}
+    assert found.keys() == exact.keys()
+    for period, n in exact.items():
+        assert abs(found[period] - n) <= (1 if n < 20 else 0.05 * n), period

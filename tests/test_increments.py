@@ -15,6 +15,7 @@ from helpers import bag, spark_rows
 from stockaudit import jobs
 from stockaudit.operators.snapshot import stock_snapshot
 from stockaudit.plans import increments as INC
+from stockaudit.sources.buckets import Store
 
 CUT = dt.datetime(2025, 7, 1)
 
@@ -27,7 +28,7 @@ def test_merge_equals_full_snapshot_and_is_idempotent(spark):
     assert bag(spark_rows(first)) == want
     again = INC.merge_interval(spark, t.stock, name, CUT, None)
     assert bag(spark_rows(again.drop("last_extracted_at"))) == want
-    assert INC.merge_log(spark, name).count() == 2
+    assert len(Store(spark, name).runs) == 2
 
 
 def test_partial_state_before_the_increment(spark):
@@ -62,13 +63,31 @@ def test_open_run_adds_what_arrived_since(spark):
     for _ in range(2):
         table = INC.merge_interval(spark, stock_df(spark, rows), name)
         assert stored(table) == {"A": (4, 5), "B": (1, 2), "C": (1, 4)}
-    assert INC.merge_log(spark, name).count() == 2
+    assert len(Store(spark, name).runs) == 2
 
 
 def test_unreadable_log_stops_the_run(spark, scratch):
     name = f"merged_{uuid.uuid4().hex[:8]}"
-    folder = Path(scratch, "checkpoints", name, "_merges")
+    folder = Path(scratch, "checkpoints", name, "_runs")
     folder.mkdir(parents=True)
     (folder / "part-0.parquet").write_text("deliberately no Parquet file")
     with pytest.raises(Exception, match="part-0"):
         INC.merge_interval(spark, stock_df(spark, [posting("A", 1)]), name)
+
+
+def test_catalog_shows_the_last_run(spark):
+    name = f"merged_{uuid.uuid4().hex[:8]}"
+    rows = [posting("A", 1)]
+    INC.merge_interval(spark, stock_df(spark, rows), name)
+    INC.merge_interval(spark, stock_df(spark, [*rows, posting("A", 2), posting("B", 3)]), name)
+    assert stored(spark.table(name)) == {"A": (2, 2), "B": (1, 3)}
+
+
+def test_small_increment_rewrites_one_bucket(spark):
+    name = f"merged_{uuid.uuid4().hex[:8]}"
+    rows = [posting(f"M{i}", 1) for i in range(200)]
+    INC.merge_interval(spark, stock_df(spark, rows), name, buckets=16)
+    before = Store(spark, name).files
+    INC.merge_interval(spark, stock_df(spark, [*rows, posting("M7", 2)]), name)
+    after = Store(spark, name).files
+    assert before.keys() == after.keys() and len([k for k in before if before[k] != after[k]]) == 1

@@ -13,7 +13,19 @@ import pytest
 from conftest import TABLES, data_dir
 from helpers import bag, duck_connect, duck_rows, spark_rows
 from stockaudit import jobs
-from stockaudit.operators import classify, docs, feed, impact, retention, rules, snapshot, summaries
+from stockaudit.operators import (
+    alarms,
+    classify,
+    docs,
+    feed,
+    impact,
+    movements,
+    retention,
+    rules,
+    snapshot,
+    summaries,
+    typing_errors,
+)
 from stockaudit.plans import audit, history
 from stockaudit.sources import tables
 
@@ -73,6 +85,12 @@ CASES = {
     jobs.doc_history: docs.DOC_HISTORY_SQL,
     jobs.reposting_worklist: summaries.REPOSTING_WORKLIST_SQL,
     jobs.report_retention: retention.REPORT_RETENTION_SQL,
+    jobs.posting_reversals: movements.POSTING_REVERSALS_SQL,
+    jobs.stock_age_fifo: movements.STOCK_AGE_FIFO_SQL,
+    jobs.negative_stock_periods: movements.NEGATIVE_STOCK_PERIODS_SQL,
+    jobs.late_posting_alarms: alarms.LATE_POSTING_ALARMS_SQL,
+    jobs.mistyped_batches: typing_errors.MISTYPED_BATCHES_SQL,
+    jobs.batch_audit_incremental: audit.BATCH_QUALITY_REPORT_SQL,
     jobs.stock_snapshot_publish: snapshot.STOCK_SNAPSHOT_SQL,
     jobs.batch_quality_report_publish: audit.BATCH_QUALITY_REPORT_SQL,
     jobs.snapshot_increment_merge: snapshot.STOCK_SNAPSHOT_SQL,
@@ -86,6 +104,8 @@ ODD_CASES = {
     jobs.finding_changes_between, jobs.allowed_category_impact, jobs.unconfigured_sales_orgs, jobs.unused_allowed_categories,
     jobs.catalogue_check, jobs.doc_load_reconciliation, jobs.doc_amount_changes,
     jobs.doc_history, jobs.reposting_worklist, jobs.report_retention, jobs.stock_snapshot_publish,
+    jobs.posting_reversals, jobs.stock_age_fifo, jobs.negative_stock_periods, jobs.mistyped_batches,
+    jobs.late_posting_alarms,
     jobs.doc_totals_per_org_month, jobs.line_balance_month_end, jobs.rule_overlap_pairs,
 }
 

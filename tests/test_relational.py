@@ -14,7 +14,6 @@ def test_missing_and_unmatched_keep_nulls(spark):
     actual = spark.createDataFrame([("a",), (None,)], "k string")
     assert rows(RL.missing_combinations(expected, actual, ["k"])) == [(None, 3), ("b", 2)]
     assert rows(RL.unmatched_reference(expected, actual, ["k"])) == [(None, 3), ("b", 2)]
-    assert rows(RL.rows_with_key(expected, actual, "k")) == [("a", 1)]
 
 
 def test_duplicate_keys_counts_null_values_of_other_columns(spark):
@@ -31,10 +30,7 @@ def test_expected_categories_fan_out(spark):
     ]
 
 
-def test_union_and_first_rows(spark):
-    a = spark.createDataFrame([("x", "1")], "v string, rule_code string")
-    assert RL.union_findings(a, a).count() == 1
-    assert RL.union_findings(a, a, distinct=False).count() == 2
+def test_first_rows(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "n int")
     assert rows(RL.first_rows(df, ["n"], 2, ["n"])) == [(1,), (2,)]
     assert RL.first_rows(df, ["n"], 2).count() == 2
