@@ -1,8 +1,8 @@
 """Passages that documents share, exactly or with small changes, by collinear
 chaining.
 
-Every place in a text gives a seed, a hash of some of the words that follow. A
-seed that several documents hold links each of them to the first one, so the
+Every place in a text gives a seed, a hash of some of the words that follow, and
+half of the seeds are kept. A seed that several documents hold links each of them to the first one, so the
 links grow with the documents, not with their pairs. Two linked
 documents are then read side by side: equal stretches that follow each other in
 both texts are chained, with a cost for gaps and a Fenwick tree for the best
@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.llm.words import mixed, runs, word_hashes
@@ -54,14 +54,15 @@ class Match(NamedTuple):
 
 
 def distinct_seeds(words: np.ndarray) -> np.ndarray:
-    """Each seed of a text once."""
+    """Each seed of a text once. Every second seed is left out, by its value, so that
+    texts with a common passage keep the same ones."""
     if len(words) < MIN_WORDS:
         return np.empty(0, np.uint64)
     size = len(words) - SEED_PLACES[-1]
     found = np.zeros(size, np.uint64)
     for place in SEED_PLACES:
         found = mixed(found + words[place : place + size])
-    return np.unique(found)
+    return np.unique(found[found % np.uint64(2) == 0])
 
 
 def equal_stretches(a: np.ndarray, b: np.ndarray) -> list[Match]:
@@ -231,13 +232,13 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     named = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     held = named.select("doc_id", F.explode(seed_set("text")).alias("seed"))
-    repeated = (
-        held.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-        .filter("first_doc_id < last").drop("last")
-    )
     # One shared seed is enough: where a still earlier document holds most of a
     # passage, few of its seeds lead to the first one that holds it whole.
-    pairs = held.join(repeated, "seed").filter("doc_id > first_doc_id").select("doc_id", "first_doc_id").distinct()
+    holders = Window.partitionBy("seed").orderBy("doc_id")
+    pairs = (
+        held.select("doc_id", F.first("doc_id").over(holders).alias("first_doc_id"))
+        .filter("doc_id > first_doc_id").distinct()
+    )
     sides = pairs.select(
         F.struct("doc_id", "first_doc_id").alias("pair"), F.explode(F.array("doc_id", "first_doc_id")).alias("doc_id")
     )
