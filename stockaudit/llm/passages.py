@@ -20,7 +20,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stockaudit.functions.joins import materialize
 from stockaudit.llm.words import mixed, runs, word_hashes
 
 # A seed is made of the words at these places from its start. With gaps between
@@ -39,9 +41,21 @@ GAP_COST = 1 / 4
 MISMATCHES = (1 / 2, 4)
 # An extension ends when it has lost so much from its best point.
 DROP = 12
+# Shorter passages from this length on show which later documents may share a longer
+# one with each other.
+PARTIAL_WORDS = 40
+# Pairs of documents whose ids are sent to all tasks; more of them are shuffled.
+BROADCAST_PAIRS = 100_000
+# Later documents that are compared with a first one at once.
+PORTION = 16
 
-PASSAGES = "array<struct<start:int,end:int,first_start:int,first_end:int,equal_words:int>>"
-# The fields of ``PASSAGES``.
+PASSAGES = T.ArrayType(
+    T.StructType(
+        [T.StructField("doc_id", T.LongType())]
+        + [T.StructField(c, T.IntegerType()) for c in ("start", "end", "first_start", "first_end", "equal_words")]
+    )
+)
+# The fields of ``PASSAGES`` after the document.
 Passage = tuple[int, int, int, int, int]
 
 
@@ -165,8 +179,10 @@ def equal_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def dense_parts(a: np.ndarray, b: np.ndarray, chain: list[Match], free: int) -> Iterator[Passage]:
-    """The passages of a chain. A part with too few equal words is split at its
+def dense_parts(
+    a: np.ndarray, b: np.ndarray, chain: list[Match], free: int, least: int
+) -> Iterator[Passage]:
+    """The passages of a chain with at least ``least`` words. A part with too few equal words is split at its
     widest gap, and both sides are tried again. None starts before ``free``."""
     parts = [(chain, (free, 0), (len(a), len(b)))]
     while parts:
@@ -181,7 +197,7 @@ def dense_parts(a: np.ndarray, b: np.ndarray, chain: list[Match], free: int) ->
             right = reach(a[end_x : end_x + after] == b[end_y : end_y + after], mismatch)
             span = (x - left, end_x + right, y - left, end_y + right)
             length = max(span[1] - span[0], span[3] - span[2])
-            if length < MIN_WORDS or length == tried:
+            if length < least or length == tried:
                 continue
             equal = equal_words(a[span[0] : span[1]], b[span[2] : span[3]])
             if equal >= MIN_EQUAL * length:
@@ -200,16 +216,20 @@ def dense_parts(a: np.ndarray, b: np.ndarray, chain: list[Match], free: int) ->
 def common_passages(text: str, first: str) -> list[Passage]:
     """Word ranges (end exclusive) of ``text`` and ``first`` that hold the same
     passage, with the number of equal words."""
-    a, b = word_hashes(text), word_hashes(first)
+    return common_ranges(word_hashes(text), word_hashes(first))
+
+
+def common_ranges(a: np.ndarray, b: np.ndarray, least: int = MIN_WORDS) -> list[Passage]:
+    """The same for word hashes and passages of at least ``least`` words."""
     if len(a) == len(b) and (a == b).all():
-        return [(0, len(a), 0, len(b), len(a))] if len(a) >= MIN_WORDS else []
+        return [(0, len(a), 0, len(b), len(a))] if len(a) >= least else []
     found: list[Passage] = []
     matches = equal_stretches(a, b)
     while matches:
         new: list[Passage] = []
         for chain in chains(matches):
             free = max((f[1] for f in found + new if f[1] <= chain[0].x), default=0)
-            new += dense_parts(a, b, chain, free)
+            new += dense_parts(a, b, chain, free, least)
         found += new
         covered = np.zeros(len(a) + 1, dtype=bool)
         for start, end, *_ in new:
@@ -217,6 +237,41 @@ def common_passages(text: str, first: str) -> list[Passage]:
         matches = [m for m in matches if not covered[m.x]] if new else []
     return sorted(found)
 
+
+@F.pandas_udf(PASSAGES)
+def _compared(ids: pd.Series, texts: pd.Series) -> pd.Series:
+    """The passages of a first document with each later one, or what is nearly one."""
+    result = []
+    for own, held in zip(ids, texts, strict=True):
+        first, found = word_hashes(held[0]), []
+        for doc_id, text in zip(own[1:], held[1:], strict=True):
+            if doc_id > own[0]:
+                words = word_hashes(text)
+                ranges = common_ranges(words, first) or common_ranges(words, first, PARTIAL_WORDS)
+                found += [(doc_id, *r) for r in ranges]
+        result.append(found)
+    return pd.Series(result, dtype=object)
+
+
+def _passages(pairs: DataFrame, named: DataFrame) -> DataFrame:
+    """Compare the documents of ``pairs`` (``doc_id``, ``first_doc_id``). The later ones
+    are brought to the first one in portions, each with its text once."""
+    portions = pairs.groupBy("first_doc_id").agg(F.ceil(F.count("*") / PORTION).alias("portions"))
+    portion = F.struct("first_doc_id", F.pmod(F.xxhash64("doc_id"), "portions").alias("number")).alias("portion")
+    dealt = pairs.join(portions, "first_doc_id").select(portion, "doc_id")
+    sides = dealt.union(dealt.select("portion", "portion.first_doc_id").distinct())
+    if pairs.count() <= BROADCAST_PAIRS:
+        sides = F.broadcast(sides)
+    together = (
+        named.join(sides, "doc_id").groupBy("portion")
+        .agg(F.array_sort(F.collect_list(F.struct("doc_id", "text"))).alias("texts"))
+    )
+    found = together.select("portion.first_doc_id", F.explode(_compared("texts.doc_id", "texts.text")).alias("found"))
+    return materialize(found.select(
+        "found.doc_id", "found.start", "found.end", "first_doc_id", "found.first_start", "found.first_end", "found.equal_words"
+    ))
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """One row per passage of at least 50 words that a document of ``docs``
     (``doc_id``, ``text``) shares with an earlier one, four words in five equal:
@@ -235,25 +290,20 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     # One shared seed is enough: where a still earlier document holds most of a
     # passage, few of its seeds lead to the first one that holds it whole.
     holders = Window.partitionBy("seed").orderBy("doc_id")
-    pairs = (
+    pairs = materialize(
         held.select("doc_id", F.first("doc_id").over(holders).alias("first_doc_id"))
         .filter("doc_id > first_doc_id").distinct()
     )
-    sides = pairs.select(
-        F.struct("doc_id", "first_doc_id").alias("pair"), F.explode(F.array("doc_id", "first_doc_id")).alias("doc_id")
-    )
-    together = (
-        sides.join(named, "doc_id").groupBy("pair")
-        .agg(F.collect_list(F.struct("doc_id", "text")).alias("texts"))
-        .select("pair", F.array_sort("texts").alias("texts"))
-    )
-
-    @F.pandas_udf(PASSAGES)
-    def compared(text: pd.Series, first: pd.Series) -> pd.Series:
-        return pd.Series([common_passages(t, f) for t, f in zip(text, first, strict=True)], dtype=object)
+    found = _passages(pairs, named)
+    whole = F.greatest(F.col("end") - F.col("start"), F.col("first_end") - F.col("first_start")) >= MIN_WORDS
 
-    passages = compared(F.element_at("texts.text", -1), F.element_at("texts.text", 1))
-    return together.select("pair.*", F.explode(passages).alias("passage")).select(
-        "doc_id", "passage.start", "passage.end", "first_doc_id",
-        "passage.first_start", "passage.first_end", "passage.equal_words",
+    # Two documents may share a passage of which a still earlier one holds a little
+    # less than counts. They meet at their place in that one.
+    places = F.explode(F.array_distinct(F.array(*(F.floor(c / MIN_WORDS) for c in (F.col("first_start"), F.col("first_end") - 1)))))
+    siblings = Window.partitionBy("first_doc_id", "place").orderBy("doc_id")
+    more = (
+        found.filter(~whole).select("doc_id", "first_doc_id", places.alias("place"))
+        .select("doc_id", F.first("doc_id").over(siblings).alias("first_doc_id"))
+        .filter("doc_id > first_doc_id").distinct().join(pairs, ["doc_id", "first_doc_id"], "left_anti")
     )
+    return found.unionByName(_passages(materialize(more), named)).filter(whole)
