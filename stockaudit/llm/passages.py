@@ -44,8 +44,9 @@ DROP = 12
 # Shorter passages from this length on show which later documents may share a longer
 # one with each other.
 PARTIAL_WORDS = 40
-# Pairs of documents whose ids are sent to all tasks; more of them are shuffled.
-BROADCAST_PAIRS = 100_000
+# Pairs that are found late, whose ids are sent to all tasks to pick their texts; more
+# of them are shuffled.
+BROADCAST_PAIRS = 1_000_000
 # Later documents that are compared with a first one at once.
 PORTION = 16
 
@@ -79,28 +80,51 @@ def distinct_seeds(words: np.ndarray) -> np.ndarray:
     return np.unique(found[found % np.uint64(2) == 0])
 
 
-def equal_stretches(a: np.ndarray, b: np.ndarray) -> list[Match]:
-    """Stretches of at least ``LEAST_MATCH`` words of ``a`` that ``b`` holds too,
-    from left to right. Each is matched where ``b`` agrees with it longest, and of
+class Sorted:
+    """The words of a text, with its runs in order of their hashes: first those of
+    ``LEAST_MATCH`` words, then each time twice as many. Made when first needed."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        self._hashes = runs(words, LEAST_MATCH) if len(words) >= LEAST_MATCH else words[:0]
+        self._levels: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def level(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the runs, and their hashes."""
+        while len(self._levels) <= k:
+            if self._levels:
+                self._hashes = doubled(self._hashes, LEAST_MATCH << len(self._levels) - 1)
+            order = np.argsort(self._hashes, kind="stable")
+            self._levels.append((order, self._hashes[order]))
+        return self._levels[k]
+
+
+def doubled(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of runs of twice ``size`` words, from those of ``size``."""
+    return mixed(hashes[:-size] * np.uint64(3) + hashes[size:])
+
+
+def equal_stretches(a: np.ndarray, first: Sorted) -> list[Match]:
+    """Stretches of at least ``LEAST_MATCH`` words of ``a`` that ``first`` holds too,
+    from left to right. Each is matched where ``first`` agrees with it longest, and of
     several such places with the one nearest to the previous match's continuation.
-    So every occurrence in ``a`` has a match, however often ``b`` holds it."""
-    size, offset = LEAST_MATCH, 0
+    So every occurrence in ``a`` has a match, however often ``first`` holds it."""
+    b, size, offset = first.words, LEAST_MATCH, 0
     if min(len(a), len(b)) < size:
         return []
-    own, other = runs(a, size), runs(b, size)
+    own = runs(a, size)
     low, high, longest = (np.zeros(len(own), dtype=np.int64) for _ in range(3))
     places = []
     while True:
-        order = np.argsort(other, kind="stable")
-        ranked = other[order]
+        order, ranked = first.level(len(places))
         left, right = np.searchsorted(ranked, own), np.searchsorted(ranked, own, side="right")
         held = np.flatnonzero(left < right)
         low[held], high[held], longest[held] = left[held] + offset, right[held] + offset, size
         places.append(order)
         offset += len(order)
-        if not len(held) or min(len(own), len(other)) <= size:
+        if not len(held) or min(len(own), len(order)) <= size:
             break
-        own, other = (mixed(h[:-size] * np.uint64(3) + h[size:]) for h in (own, other))
+        own = doubled(own, size)
         size *= 2
     place = np.concatenate(places)
     found, free, shift = [], 0, 0
@@ -216,26 +240,32 @@ def dense_parts(
 def common_passages(text: str, first: str) -> list[Passage]:
     """Word ranges (end exclusive) of ``text`` and ``first`` that hold the same
     passage, with the number of equal words."""
-    return common_ranges(word_hashes(text), word_hashes(first))
+    return common_ranges(word_hashes(text), Sorted(word_hashes(first)), (MIN_WORDS,))
 
 
-def common_ranges(a: np.ndarray, b: np.ndarray, least: int = MIN_WORDS) -> list[Passage]:
-    """The same for word hashes and passages of at least ``least`` words."""
+def common_ranges(a: np.ndarray, first: Sorted, lengths: tuple[int, ...]) -> list[Passage]:
+    """The same for word hashes, and for the first of ``lengths`` of which there are
+    passages."""
+    b = first.words
     if len(a) == len(b) and (a == b).all():
-        return [(0, len(a), 0, len(b), len(a))] if len(a) >= least else []
-    found: list[Passage] = []
-    matches = equal_stretches(a, b)
-    while matches:
-        new: list[Passage] = []
-        for chain in chains(matches):
-            free = max((f[1] for f in found + new if f[1] <= chain[0].x), default=0)
-            new += dense_parts(a, b, chain, free, least)
-        found += new
-        covered = np.zeros(len(a) + 1, dtype=bool)
-        for start, end, *_ in new:
-            covered[start:end] = True
-        matches = [m for m in matches if not covered[m.x]] if new else []
-    return sorted(found)
+        return [(0, len(a), 0, len(b), len(a))] if len(a) >= lengths[-1] else []
+    whole = equal_stretches(a, first)
+    for least in lengths:
+        found: list[Passage] = []
+        matches = whole if sum(m.size for m in whole) >= least / 4 else []
+        while matches:
+            new: list[Passage] = []
+            for chain in chains(matches):
+                free = max((f[1] for f in found + new if f[1] <= chain[0].x), default=0)
+                new += dense_parts(a, b, chain, free, least)
+            found += new
+            covered = np.zeros(len(a) + 1, dtype=bool)
+            for start, end, *_ in new:
+                covered[start:end] = True
+            matches = [m for m in matches if not covered[m.x]] if new else []
+        if found:
+            return sorted(found)
+    return []
 
 
 @F.pandas_udf(PASSAGES)
@@ -243,11 +273,10 @@ def _compared(ids: pd.Series, texts: pd.Series) -> pd.Series:
     """The passages of a first document with each later one, or what is nearly one."""
     result = []
     for own, held in zip(ids, texts, strict=True):
-        first, found = word_hashes(held[0]), []
+        first, found = Sorted(word_hashes(held[0])), []
         for doc_id, text in zip(own[1:], held[1:], strict=True):
             if doc_id > own[0]:
-                words = word_hashes(text)
-                ranges = common_ranges(words, first) or common_ranges(words, first, PARTIAL_WORDS)
+                ranges = common_ranges(word_hashes(text), first, (MIN_WORDS, PARTIAL_WORDS))
                 found += [(doc_id, *r) for r in ranges]
         result.append(found)
     return pd.Series(result, dtype=object)
@@ -260,8 +289,6 @@ def _passages(pairs: DataFrame, named: DataFrame) -> DataFrame:
     portion = F.struct("first_doc_id", F.pmod(F.xxhash64("doc_id"), "portions").alias("number")).alias("portion")
     dealt = pairs.join(portions, "first_doc_id").select(portion, "doc_id")
     sides = dealt.union(dealt.select("portion", "portion.first_doc_id").distinct())
-    if pairs.count() <= BROADCAST_PAIRS:
-        sides = F.broadcast(sides)
     together = (
         named.join(sides, "doc_id").groupBy("portion")
         .agg(F.array_sort(F.collect_list(F.struct("doc_id", "text"))).alias("texts"))
@@ -306,4 +333,10 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         .select("doc_id", F.first("doc_id").over(siblings).alias("first_doc_id"))
         .filter("doc_id > first_doc_id").distinct().join(pairs, ["doc_id", "first_doc_id"], "left_anti")
     )
-    return found.unionByName(_passages(materialize(more), named)).filter(whole)
+    more = materialize(more)
+    if more.isEmpty():
+        return found.filter(whole)
+    either = more.select("doc_id").union(more.select("first_doc_id")).distinct()
+    if more.count() <= BROADCAST_PAIRS:
+        either = F.broadcast(either)
+    return found.unionByName(_passages(more, named.join(either, "doc_id", "left_semi"))).filter(whole)
