@@ -175,10 +175,11 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) as ``doc_id``, ``ids``, and ``lossless``:
-    whether decoding gives the text again. A null text has no ids. ``path`` names
-    the vocabulary file on every node."""
+def encode_documents(docs: DataFrame, path: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) as ``doc_id``, the columns to ``keep``, ``ids``,
+    and ``lossless``: whether decoding gives the text again. A null text has no ids,
+    an empty table no rows, and repeated rows have equal results. ``path`` names the
+    vocabulary file on every node."""
     path = vocabulary_path(path)
 
     @F.pandas_udf("ids array<int>, lossless boolean")
@@ -189,7 +190,7 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
             rows.append((ids, "".join(own.decode(ids)) == (t or "")))
         return pd.DataFrame(rows, columns=["ids", "lossless"])
 
-    return docs.select("doc_id", encoded("text").alias("encoded")).select("doc_id", "encoded.*")
+    return docs.select("doc_id", *keep, encoded("text").alias("encoded")).select("doc_id", *keep, "encoded.*")
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:

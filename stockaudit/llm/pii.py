@@ -11,8 +11,10 @@ also linked to the nearest one that a pattern marks, however far it is. All othe
 are certain to be no personal data and need no node.
 
 The weights come from the patterns' own findings on a bounded sample, by
-pseudo-likelihood. Every example is also learned without its own features, so
-that the potentials between tokens carry weight.
+pseudo-likelihood. The patterns label no partial mentions, so each sampled text
+repeats the end of its phone and card numbers, labelled like the whole ones. Every
+example is also learned without its own features, so that the potentials between
+tokens carry weight.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ TRAINING_CHARS = 20_000
 ROUNDS = 15
 # Texts whose tokens are held in one graph; texts are not linked.
 TEXTS_AT_ONCE = 200
+# Numbers are alike when they end in as many equal digits.
+SAME_DIGITS = 7
 # A token is added to the patterns' findings from this probability.
 SURE = 0.9
 
@@ -135,6 +139,24 @@ def nearest_marked(mentions: dict[str, list[int]], labels: list[int]) -> set[tup
     return links
 
 
+def last_digits(text: str) -> str:
+    """What two mentions of a number have in common, empty for short ones."""
+    digits = re.sub(r"[^0-9]", "", text)
+    return digits[-SAME_DIGITS:] if len(digits) >= SAME_DIGITS else ""
+
+
+def partly_repeated(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """``text`` with the ends of its phone and card numbers repeated after it, and the
+    spans of both."""
+    spans = list(spans)
+    for span in [s for s in spans if KINDS[s.kind] in ("card", "phone")]:
+        end = re.search(r"[0-9-]*$", text[span.start : span.end])[0].strip("-")
+        end = end if last_digits(end) else last_digits(text[span.start : span.end])
+        text += f" or {end}"
+        spans.append(Span(len(text) - len(end), span.kind, len(text)))
+    return text, spans
+
+
 def token_graph(texts: list[str], found: list[list[Span]]) -> Graph:
     owner, spans, features, labels, near, alike, shown = [], [], [], [], [], [], []
     for number, text in enumerate(texts):
@@ -159,7 +181,8 @@ def token_graph(texts: list[str], found: list[list[Span]]) -> Graph:
             if previous == order - 1:
                 near.append((node - 1, node))
             previous = order
-            keys = {token.strip(".,;:!?()[]#$%&*|<>\"'").lower(), *([digits[-7:]] if len(digits) >= 7 else [])}
+            inside = text[span.start : span.end] if labels[-1] < len(KINDS) else ""
+            keys = {token.strip(".,;:!?()[]#$%&*|<>\"'").lower(), last_digits(token), last_digits(inside)} - {""}
             alike += {(mentions[k][-1], node) for k in keys if k in mentions}
             for key in keys:
                 mentions[key].append(node)
@@ -257,8 +280,8 @@ def train(docs: DataFrame, rows: int = TRAINING_DOCS) -> Field:
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].tolist()
-            graph = token_graph(texts, [pattern_spans(t) for t in texts])
+            texts, spans = zip(*(partly_repeated(t, pattern_spans(t)) for t in batch["text"]), strict=True)
+            graph = token_graph(texts, spans)
             links = [neighbour_labels(graph, links) for links in (graph.near, graph.alike)]
             yield pd.DataFrame({"inputs": list(np.hstack([graph.features, *links])), "label": graph.labels})
 

@@ -22,11 +22,13 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 
 # Window length in words -> largest share of word characters that repeated
-# windows of this length may cover in a kept text. One sentence that a short
-# text says twice stays below it.
-MAX_COVERED = {5: 0.40, 7: 0.40, 10: 0.35}
+# windows of this length may cover in a kept text. Good texts that say a sentence
+# twice stay below it: 999 of 1,000 cover less than 0.23 with five words, 0.12 with ten.
+MAX_COVERED = {5: 0.30, 7: 0.28, 10: 0.20}
 # Largest share of word characters in lines equal to an earlier line.
-MAX_IN_REPEATED_LINES = 0.30
+MAX_IN_REPEATED_LINES = 0.20
+# Most symbols for each word character of a readable text. Good texts have hardly any.
+MAX_SYMBOLS = 0.1
 # A text needs this many words, and at most this percentage of them inside
 # repeated three-word windows.
 MIN_WORDS = 50
@@ -113,5 +115,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_varied(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text passes all rules, with all columns."""
-    return docs.filter(judged(repetition_stats(docs["text"]))[1])
+    """The rows of ``docs`` whose text passes all rules and is not full of symbols,
+    with all columns. Repeated rows are judged alike."""
+    stats = repetition_stats(docs["text"])
+    return docs.filter(judged(stats)[1] & (stats["n_symbols"] <= MAX_SYMBOLS * stats["word_chars"]))

@@ -38,7 +38,7 @@ NAMES_EXAMPLE = r"(?i)test|example|sample|fixture|dummy|docs?/"
 
 
 class SecretModel(NamedTuple):
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None  # None without findings to learn from
     dictionary: list[str]
 
 
@@ -98,9 +98,10 @@ def measured(found: DataFrame, dictionary: list[str]) -> tuple[DataFrame, list[s
 
 def train(labelled: DataFrame) -> SecretModel:
     """Learn from ``labelled`` findings: ``text`` around a candidate, its ``path``,
-    and ``secret``, true or false."""
+    and ``secret``, true or false. Repeated rows count each time. Without any
+    findings the model finds no secrets."""
     texts = labelled.select(F.monotonically_increasing_id().alias("doc_id"), "path", "text", "secret")
-    texts = materialize(texts.filter(F.col("text").isNotNull() & F.col("secret").isNotNull()).coalesce(4))
+    texts = materialize(texts.filter(F.col("text").isNotNull() & F.col("secret").isNotNull()).repartition(4))
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[a-zA-Z]{3,12}\b"), F.lit(0))).alias("word"))
     common = words.groupBy(F.lower("word").alias("word")).count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
     dictionary = sorted((r["word"] for r in common.collect()), key=lambda w: (-len(w), w))
@@ -109,14 +110,18 @@ def train(labelled: DataFrame) -> SecretModel:
     forest = RandomForestClassifier(
         featuresCol="inputs", labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=1, cacheNodeIds=False
     )
-    return SecretModel(forest.fit(materialize(ready)), dictionary)
+    ready = materialize(ready)
+    return SecretModel(None if ready.isEmpty() else forest.fit(ready), dictionary)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """The secrets of ``docs`` (``doc_id``, ``text``, ``path``): ``doc_id``,
     ``word``, ``candidate`` and ``score``, the forest's probability. Null and empty
-    texts have none; a null path counts as empty."""
+    texts have none; a null path counts as empty. Repeated rows have equal findings,
+    and an empty table has none."""
     found, inputs = measured(candidates(docs), model.dictionary)
+    if model.forest is None:
+        return found.select("doc_id", "word", "candidate", F.lit(0.0).alias("score")).limit(0)
     ready = VectorAssembler(inputCols=inputs, outputCol="inputs").transform(found)
     scored = model.forest.transform(ready).withColumn("score", vector_to_array("probability")[1])
     return scored.filter(F.col("score") >= SECRET_FROM).select("doc_id", "word", "candidate", "score")

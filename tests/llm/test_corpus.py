@@ -205,6 +205,13 @@ def test_secrets_on_held_out_findings(spark):
     assert secrets.find_secrets(odd, model).where("doc_id < 3").count() == 0
 
 
+def test_secrets_without_findings_or_documents(spark):
+    table = spark.createDataFrame([(1, 'token = "0123456789abcdef0123"', "src", True)], "doc_id long, text string, path string, secret boolean")
+    nothing = secrets.train(table.limit(0))
+    assert secrets.find_secrets(table, nothing).count() == 0
+    assert secrets.find_secrets(table.limit(0), nothing).columns == ["doc_id", "word", "candidate", "score"]
+
+
 def test_short_secrets(spark):
     # Made-up passwords and keys, and plain values in the same places.
     rng = random.Random(13)

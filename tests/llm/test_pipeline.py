@@ -20,3 +20,13 @@ def test_pipeline(spark, tmp_path, folder):
     assert counts[0] > counts[1] >= counts[2] == counts[3] < counts[4] == counts[5]
     assert docs.where("lossless").count() == counts[5]
     assert corpus_pipeline.run(spark, data_dir(folder)).count() == counts[5]
+
+
+def test_training_order_lasts(spark, tmp_path):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet")
+    mixed = corpus_pipeline.mixed(spark, docs, "")
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    encoded = corpus_pipeline.encoded(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    encoded.repartition(5).write.parquet(f"{tmp_path}/encoded")
+    stored = spark.read.parquet(f"{tmp_path}/encoded").orderBy("position").collect()
+    assert [r["doc_id"] for r in stored] == [r["doc_id"] for r in mixed.collect()]

@@ -48,6 +48,28 @@ def test_repetition_verdicts(spark):
     assert repetition.quality_report(docs(spark, [])).count() == 0
 
 
+def test_repetition_beyond_the_base_rule(spark):
+    """Texts that repeat a passage but keep more than half of their words new."""
+    rng = random.Random(4)
+    new = [f"w{i}" for i in range(400)]
+    texts = []
+    for _ in range(20):
+        passage = rng.sample(new, 15)
+        texts.append(" ".join([*rng.sample(new, 40), *passage, *rng.sample(new, 30), *passage, *rng.sample(new, 5)]))
+    found = repetition.quality_report(docs(spark, texts)).collect()
+    assert all(not r["base_failed"] and not r["kept"] for r in found)
+
+
+def test_few_good_texts_are_rejected(spark):
+    read = spark.read.parquet
+    labels = read(data_dir("sf0.1") + "/labels.parquet").where("quality = 1").select("doc_id")
+    report = repetition.quality_report(read(data_dir("sf0.1") + "/documents.parquet").join(labels, "doc_id"))
+    passed = report.where("NOT base_failed")
+    assert passed.where("NOT kept").count() < 0.01 * passed.count()
+    junk = docs(spark, [" ".join(f"w{i} {'#$%' * 2}" for i in range(80))])
+    assert repetition.keep_varied(junk).count() == 0
+
+
 def test_languages_on_held_out_texts(spark):
     table = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
     truth = {r["doc_id"]: r["lang"] for r in table.select("doc_id", "lang").collect()}
@@ -114,6 +136,7 @@ def test_repeated_number_takes_the_label_of_its_full_form(spark):
     text = "Call +1 (555) 555-0123 today. " + "word " * 200 + "Or 555-0123 later, room 12."
     whole = pii.all_spans([text], learned)[1][0]
     assert [text[s.start : s.end] for s in whole if s.kind == 3][0] == "+1 (555) 555-0123"
+    assert [text[s.start : s.end] for s in whole if s.kind == 3][1:] == ["555-0123"]
     assert "12" not in [text[s.start : s.end] for s in whole]
     redacted = by_id(pii.redact(docs(spark, [PRIVATE, None, ""]), learned))
     assert redacted[0]["text"].startswith("mail [email] now. Call [phone] or [card] at [ip]")
@@ -121,6 +144,24 @@ def test_repeated_number_takes_the_label_of_its_full_form(spark):
     assert pii.find_personal_data(docs(spark, ODD_TEXTS), learned).where("spans = ''").count() == 7
 
 
+def test_partial_mentions_are_found_and_little_else(spark):
+    """Made-up numbers, written in full once and in part later, among plain numbers."""
+    learned = pii.train(spark.read.parquet(data_dir("sf0.1") + "/documents.parquet"))
+    rng, texts, truth = random.Random(3), [], []
+    for i in range(200):
+        a, b, c = rng.randint(200, 999), rng.randint(200, 999), f"{rng.randint(0, 9999):04d}"
+        full = rng.choice([f"+1 {a} {b} {c}", f"+1 ({a}) {b}-{c}", f"+1-{a}-{b}-{c}"])
+        part = f"{b}-{c}"
+        noise = [f"room {i}", f"in {rng.randint(1900, 2030)}", f"order {rng.randint(10**7, 10**9)}", f"at {b}-{i}", "v1.2.3"]
+        rng.shuffle(noise)
+        texts.append(f"Please call {full} soon, {noise[0]} or {noise[1]} {noise[2]}. Again {part} is it, {noise[3]} {noise[4]}.")
+        truth.append(part)
+    base, whole = pii.all_spans(texts, learned)
+    added = [[t[s.start : s.end] for s in w if s not in b] for t, b, w in zip(texts, base, whole, strict=True)]
+    right = sum(part in found for part, found in zip(truth, added, strict=True))
+    assert right >= 0.9 * len(texts) and right >= 0.95 * sum(map(len, added))
+
+
 def test_all_mentions_in_a_long_text_take_the_label():
     # A made-up number, in full only in the middle.
     text = "or 555-0123 then " * 60 + "call +1 (555) 555-0123 now " + "or 555-0123 then " * 60
