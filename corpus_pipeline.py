@@ -2,7 +2,8 @@
 of near copies, redact personal data, mix the sources, and encode.
 
 Each stage takes the whole output of the one before it, which is stored in the
-session's checkpoint folder, so a lost executor never costs an earlier stage.
+session's checkpoint folder, so a lost executor never costs an earlier stage. The
+stages' tables stay there; removing them is up to the owner of that folder.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from stockaudit.llm.jobs import read
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts that repeat themselves or are very short go."""
+    """Texts that repeat themselves, are very short or full of symbols go."""
     return repetition.keep_varied(docs)
 
 
@@ -39,8 +40,11 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts become token ids, checked by decoding."""
-    return bpe.encode_documents(docs)
+    """Texts become token ids, checked by decoding. ``position`` keeps the training
+    order, in which the mix was written: by file, then by row."""
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    position = F.shiftleft(file, 40) + F.col("_metadata.row_index")
+    return bpe.encode_documents(docs.withColumn("position", position), keep=("position",))
 
 
 STAGES = [
@@ -53,7 +57,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``."""
+    """Apply all stages to the documents of ``sf_dir``. Order the result by
+    ``position`` to train on it."""
     docs = read(spark, sf_dir, "documents")
     folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
