@@ -24,3 +24,9 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not recompute the inputs."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` in as many partitions as the session shuffles into, for rows that are few
+    but give a lot of work each. Spark would otherwise join small partitions."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

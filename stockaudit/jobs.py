@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockaudit.operators import classify as C
 from stockaudit.operators import docs as D
 from stockaudit.operators import feed as FD
-from stockaudit.operators import alarms, impact, retention, typing_errors
+from stockaudit.operators import alarms, dependencies, impact, patterns, retention, typing_errors
 from stockaudit.operators import movements as MV
 from stockaudit.operators import rules as R
 from stockaudit.operators import snapshot as S
@@ -370,6 +370,11 @@ def allowed_category_impact(spark, folder):
     return impact.allowed_category_impact(t.snapshot, t.allowed)
 
 
+def finding_patterns(spark, folder):
+    t = Tables(spark, folder)
+    return patterns.finding_patterns(t.snapshot, t.allowed, rows=t.stock)
+
+
 # Sales documents ---------------------------------------------------------------------
 
 def doc_feed_validation(spark, folder):
@@ -416,6 +421,15 @@ def mistyped_batches(spark, folder):
     return typing_errors.mistyped_batches(Tables(spark, folder).stock)
 
 
+def column_dependencies(spark, folder):
+    """The dependencies between columns; the lines that break them are published as a
+    table of suspected master data errors."""
+    t = Tables(spark, folder)
+    found, excepted = dependencies.column_dependencies(t.snapshot)
+    K.publish(spark, excepted, t.table_name("dependency_exceptions"))
+    return found
+
+
 def report_retention(spark, folder):
     versions = spark.read.parquet(Tables(spark, folder).path("published_versions"))
     return retention.report_retention(versions, RETENTION_AS_OF)
