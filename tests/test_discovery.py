@@ -62,7 +62,7 @@ def exhaustive_dependencies(lines):
 
 
 def test_dependencies_match_the_exhaustive_search(spark):
-    snap = jobs.stock_snapshot(spark, data_dir("odd"))
+    snap = jobs.stock_snapshot(spark, data_dir("sf0.001"))
     found, excepted = column_dependencies(snap)
     assert {tuple(r) for r in found.collect()} == exhaustive_dependencies([r.asDict() for r in snap.select(*DIMS).collect()])
     assert excepted.count() == sum(r.exceptions for r in found.collect())
