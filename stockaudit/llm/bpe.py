@@ -21,6 +21,7 @@ import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ VOCABULARY = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Pieces and token pairs remembered by a worker; both are forgotten when full.
 REMEMBERED = 500_000
+# Texts whose ids a worker holds before it hands them on.
+TEXTS_AT_ONCE = 256
 # Bytes of a long piece that are read at once.
 CHUNK = 256
 # A rank after all merges.
@@ -143,6 +146,12 @@ class Codec:
                 self._pieces[piece] = known
         return known
 
+    def forget(self) -> None:
+        """Free the remembered pieces and pairs: a worker outlives its task, and the
+        next one may need the memory for other work."""
+        self._pieces.clear()
+        self._pairs.clear()
+
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; a special token's string becomes its id."""
         found, at = [], 0
@@ -183,12 +192,16 @@ def encode_documents(docs: DataFrame, path: str | None = None, keep: tuple[str,
     path = vocabulary_path(path)
 
     @F.pandas_udf("ids array<int>, lossless boolean")
-    def encoded(text: pd.Series) -> pd.DataFrame:
-        own, rows = codec(path), []
-        for t in text:
-            ids = own.encode(t or "")
-            rows.append((ids, "".join(own.decode(ids)) == (t or "")))
-        return pd.DataFrame(rows, columns=["ids", "lossless"])
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(path)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = []
+                for t in batch.iloc[at : at + TEXTS_AT_ONCE]:
+                    ids = own.encode(t or "")
+                    rows.append((np.array(ids, np.int32), "".join(own.decode(ids)) == (t or "")))
+                yield pd.DataFrame(rows, columns=["ids", "lossless"])
+        own.forget()
 
     return docs.select("doc_id", *keep, encoded("text").alias("encoded")).select("doc_id", *keep, "encoded.*")
 
