@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -35,6 +35,15 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert topk.top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_top_k_of_repeated_ids_with_more_columns(spark):
+    rows = [(1, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0]), (None, [9.0, 9.0])]
+    schema = "vec_id long, embedding array<double>, width string, score string, query_id string"
+    table = spark.createDataFrame([(*r, "x", "y", "z") for r in rows], schema)
+    found = topk.top_k(table, table.filter("vec_id < 3")).orderBy("query_id", "rank").collect()
+    one = 1024 * 1024
+    assert [tuple(r) for r in found] == [(1, 1, 2, 2 * one), (1, 2, 3, 2 * one), (2, 1, 1, 2 * one), (2, 2, 3, one)]
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(4)
     rows = [(i, " w" * rng.randint(0, 60), rng.choice(["a", "b", "c", None])) for i in range(900)]
@@ -55,6 +64,36 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_report(table.limit(0)).count() == 0
 
 
+def expected_targets(sizes):
+    """Share by weight; a source that would exceed twice its size stops there, and the
+    others share again."""
+    order = sorted(s for s in sizes if s is not None) + [None] * (None in sizes)
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    targets, total = {}, 1.5 * sum(sizes.values())
+    while True:
+        unfilled = [s for s in order if s not in targets]
+        each = (total - sum(targets.values())) / sum(weights[s] for s in unfilled)
+        full = {s: 2 * sizes[s] for s in unfilled if each * weights[s] > 2 * sizes[s]}
+        targets |= full or {s: each * weights[s] for s in unfilled}
+        if not full:
+            return targets
+
+
+def test_mix_of_weighted_sources_with_more_columns(spark):
+    sizes = {"b": 7000, "B": 90, "é": 400, "z": 300_000, None: 30, "": 11, "~": 90_000}
+    rows = [(i, "w " * n, s, "x", 1, 2.0, "y") for i, (s, n) in enumerate(sizes.items())]
+    schema = "doc_id long, text string, source string, copies string, size int, target double, positions string"
+    table = spark.createDataFrame(rows, schema)
+    found = {r["doc_id"]: r for r in mixing.mix_report(table).collect()}
+    targets = expected_targets(sizes)
+    for i, (source, size) in enumerate(sizes.items()):
+        assert found[i]["source_size"] == size and abs(found[i]["target"] - targets[source]) < 1e-3
+    copies = mixing.mixed_documents(table)
+    assert copies.columns == table.columns
+    taken = Counter(r["doc_id"] for r in copies.select("doc_id").collect())
+    assert all(taken[i] * r["size"] == r["taken"] for i, r in found.items())
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40), (7, 7), (60, 60)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(edges).collect()}

@@ -200,6 +200,13 @@ def test_bpe_documents(spark):
     assert [back[i]["text"] for i in range(len(texts))] == [t or "" for t in texts]
 
 
+def test_bpe_of_no_and_repeated_rows(spark):
+    assert bpe.encode_documents(docs(spark, [])).count() == 0
+    table = docs(spark, ["the same text"])
+    first, second = bpe.encode_documents(table.union(table), keep=("n_words",)).collect()
+    assert first == second and first["n_words"] == "x"
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that quote control strings, their escapes and a role with a line break.
     rows = [
@@ -216,3 +223,17 @@ def test_chat_round_trip(spark):
     assert found[2]["turns_sha256"] == hashlib.sha256(b"a\nb\n<|\n").hexdigest() and found[None]["n_turns"] == 1
     for value in ("<|", "<\\|", "<\\\\||<|x|>"):
         assert "<|" not in chat.escape(value) and chat.unescape(chat.escape(value)) == value
+
+
+def test_chat_of_odd_turns(spark):
+    # Made-up turns: two share a number, one is very long.
+    long = "word " * 50_000
+    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, "assistant", long), (2, 0, "user", "a"), (2, 0, "user", "a")]
+    schema = "conv_id long, turn long, role string, text string, ids string, out string"
+    turns = spark.createDataFrame([(*r, "x", "y") for r in rows], schema)
+    found = {r["conv_id"]: r for r in chat.conversation_digests(chat.format_turns(turns)).collect()}
+    first, second = sorted("ab", key=bpe.codec(bpe.vocabulary_path()).encode)
+    text = f"user\n{first}\nuser\n{second}\nassistant\n{long}\n"
+    assert found[1]["turns_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+    assert found[1]["loss_chars"] == len(long) and (found[2]["n_turns"], found[2]["loss_chars"]) == (2, 0)
+    assert chat.conversation_digests(chat.format_turns(turns.limit(0))).count() == 0
