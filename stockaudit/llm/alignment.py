@@ -28,8 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockaudit.functions.joins import stored
 from stockaudit.llm.bpe import PIECES, VOCABULARY, Codec
-from stockaudit.llm.storage import stored
 
 PIECE_MODEL = "piece_bpe_32k.model"
 # Bytes of text in a range, and neighbouring fragments that one step joins.

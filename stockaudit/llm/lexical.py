@@ -24,8 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockaudit.functions.joins import materialize
-from stockaudit.llm.storage import stored
+from stockaudit.functions.joins import materialize, stored
 
 K = 10
 # Digits, ASCII letters and everything beyond ASCII make up a term.

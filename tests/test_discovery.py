@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 from builders import categories_df, stock_df, stock_row
 from conftest import TABLES, data_dir
 from helpers import assert_same_rows, duck_connect
 from stockaudit import jobs
+from stockaudit.operators import dependencies
 from stockaudit.operators.dependencies import column_dependencies
 from stockaudit.operators.patterns import FINDING_PATTERNS_SQL, finding_patterns
 from stockaudit.operators.snapshot import stock_snapshot
@@ -75,3 +77,14 @@ def test_the_line_that_breaks_a_dependency_is_kept(spark):
     assert ("plant", "sales_org", 301, 1) in {tuple(r) for r in found.collect()}
     wrong = excepted.where("determinants = 'plant' AND dependent = 'sales_org'").collect()
     assert [(r.material, r.usual_value, r.sales_org) for r in wrong] == [("M300", "1000", None)]
+
+
+def test_only_rules_that_may_hold_are_tested_on_groups_of_all_lines(spark, monkeypatch):
+    grouped = []
+    group = dependencies._grouped
+    monkeypatch.setattr(dependencies, "_grouped", lambda lines, rules: grouped.extend(rules) or group(lines, rules))
+    chance = Random(1)
+    rows = [stock_row("", i, **{c: f"{chance.randrange(5)}" for c in DIMS[1:]}) for i in range(2000)]
+    rows = [(r[0], f"M{i % 5}", *r[2:3], f"{r[4]}000", *r[4:]) for i, r in enumerate(rows)]
+    found = dependencies.find_dependencies(stock_snapshot(stock_df(spark, rows)).select(*DIMS))
+    assert set(found) == set(grouped) == {(("plant",), "sales_org")}
