@@ -57,6 +57,12 @@ def posting_reversals(stock: DataFrame) -> DataFrame:
     )
 
 
+def _postings_by_line(stock: DataFrame) -> DataFrame:
+    """Every posting once, with those of a line in one place. Copies are equal in all
+    columns and meet there too, so all that is asked of a line needs one shuffle."""
+    return stock.repartition(*DIMS).dropDuplicates([*DIMS, "entry_id"])
+
+
 def _per_bucket(values: list[Column]) -> Column:
     """One row per stock bucket from a struct for each of them."""
     return F.explode(F.array_compact(F.array(*values)))
@@ -73,7 +79,7 @@ def stock_age_fifo(stock: DataFrame) -> DataFrame:
     day = F.to_date("posted_at").alias("received_on")
     sums = [F.sum(F.when(F.col(q) > 0, F.col(q))).alias(f"in_{q}") for q in QTYS]
     sums += [F.sum(F.when(F.col(q) < 0, -F.col(q))).alias(f"out_{q}") for q in QTYS]
-    daily = stock_redelivery_dedup(stock).groupBy(*DIMS, day).agg(*sums)
+    daily = _postings_by_line(stock).groupBy(*DIMS, day).agg(*sums)
     line = Window.partitionBy(*DIMS).orderBy("received_on")
     so_far, whole = (line.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
     left = []

@@ -3,8 +3,10 @@ the audit, configuration lookups broadcast, filters pushed into the scan."""
 
 from __future__ import annotations
 
+from builders import stock_df, stock_row
 from conftest import data_dir
 from stockaudit import jobs
+from stockaudit.operators.movements import stock_age_fifo
 
 
 def plan_of(df) -> str:
@@ -31,3 +33,12 @@ def test_snapshot_reads_only_needed_columns(spark):
     df = jobs.rule7_valuation_mismatch(spark, data_dir("sf0.01"))
     plan = plan_of(df)
     assert "qty_01" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def dealt_out(df) -> int:
+    """How often the plan of ``df`` brings rows with equal keys together anew."""
+    return plan_of(df).count("Exchange hashpartitioning")
+
+
+def test_stock_age_brings_postings_together_by_line_once(spark):
+    assert dealt_out(stock_age_fifo(stock_df(spark, [stock_row("M1")]))) == 1
