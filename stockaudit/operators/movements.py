@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.functions.checks import has_stock, is_true
-from stockaudit.operators.snapshot import stock_redelivery_dedup, sum_buckets
+from stockaudit.operators.snapshot import sum_buckets
 from stockaudit.schema import DIMS, QTYS, SUM_TYPE
 
 
@@ -102,7 +102,7 @@ def negative_stock_periods(stock: DataFrame) -> DataFrame:
 
     A running total per line gives all thirteen balances at once. Only what is below
     zero, or has just left it, becomes a row per bucket."""
-    moments = stock_redelivery_dedup(stock).groupBy(*DIMS, "posted_at").agg(*sum_buckets())
+    moments = _postings_by_line(stock).groupBy(*DIMS, "posted_at").agg(*sum_buckets())
     line = Window.partitionBy(*DIMS).orderBy("posted_at")
     balances = moments.select(
         *DIMS, "posted_at", *[F.coalesce(F.sum(q).over(line), F.lit(0)).cast(SUM_TYPE).alias(q) for q in QTYS]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from builders import stock_df, stock_row
 from conftest import data_dir
 from stockaudit import jobs
-from stockaudit.operators.movements import stock_age_fifo
+from stockaudit.operators.movements import negative_stock_periods, stock_age_fifo
 
 
 def plan_of(df) -> str:
@@ -42,3 +42,7 @@ def dealt_out(df) -> int:
 
 def test_stock_age_brings_postings_together_by_line_once(spark):
     assert dealt_out(stock_age_fifo(stock_df(spark, [stock_row("M1")]))) == 1
+
+
+def test_negative_periods_bring_postings_together_by_line_once(spark):
+    assert dealt_out(negative_stock_periods(stock_df(spark, [stock_row("M1")]))) == 1
