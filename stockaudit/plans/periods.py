@@ -38,12 +38,15 @@ def _well_formed() -> Column:
 def stock_states(rows: DataFrame) -> DataFrame:
     """Per line the periods in which it held stock, held none, or neither is
     known: ``at``, ``until`` (NULL for the last one), ``has_stock``, ``no_stock``,
-    and ``first`` on the line's first period."""
+    and ``first`` on the line's first period.
+
+    Few postings of a line share a point in time, so rows are brought together by line
+    once, before they are summed, and stay there for the running totals."""
     line = Window.partitionBy(*DIMS).orderBy("at")
     so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = F.struct("has_stock", "no_stock")
     return (
-        stock_snapshot(rows, ["at"])
+        stock_snapshot(rows.repartition(*DIMS), ["at"])
         .select("at", *DIMS, *[F.sum(q).over(so_far).cast(SUM_TYPE).alias(q) for q in QTYS])
         .select(
             "at", *DIMS,

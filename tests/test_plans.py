@@ -7,6 +7,7 @@ from builders import stock_df, stock_row
 from conftest import data_dir
 from stockaudit import jobs
 from stockaudit.operators.movements import negative_stock_periods, stock_age_fifo
+from stockaudit.plans.periods import stock_states
 
 
 def plan_of(df) -> str:
@@ -46,3 +47,7 @@ def test_stock_age_brings_postings_together_by_line_once(spark):
 
 def test_negative_periods_bring_postings_together_by_line_once(spark):
     assert dealt_out(negative_stock_periods(stock_df(spark, [stock_row("M1")]))) == 1
+
+
+def test_stock_states_bring_postings_together_by_line_once(spark):
+    assert dealt_out(stock_states(stock_df(spark, [stock_row("M1")]).withColumnRenamed("extracted_at", "at"))) == 1
