@@ -85,6 +85,6 @@ def test_only_rules_that_may_hold_are_tested_on_groups_of_all_lines(spark, monke
     monkeypatch.setattr(dependencies, "_grouped", lambda lines, rules: grouped.extend(rules) or group(lines, rules))
     chance = Random(1)
     rows = [stock_row("", i, **{c: f"{chance.randrange(5)}" for c in DIMS[1:]}) for i in range(2000)]
-    rows = [(r[0], f"M{i % 5}", *r[2:3], f"{r[4]}000", *r[4:]) for i, r in enumerate(rows)]
+    rows = [(r[0], f"M{i % 5}", *r[2:3], f"{int(r[4]) // 2}000", *r[4:]) for i, r in enumerate(rows)]
     found = dependencies.find_dependencies(stock_snapshot(stock_df(spark, rows)).select(*DIMS))
     assert set(found) == set(grouped) == {(("plant",), "sales_org")}
