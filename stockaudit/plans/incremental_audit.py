@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockaudit.functions import checks as X
-from stockaudit.functions.joins import materialize
+from stockaudit.functions.joins import stored
 from stockaudit.operators.classify import line_checks
 from stockaudit.operators.rules import slot_population
 from stockaudit.operators.snapshot import stock_snapshot, sum_buckets
@@ -86,13 +86,13 @@ def add_to_report(
     if latest is None and same_settings:
         return store.publish("report", REPORT, name)
 
-    changes = materialize(stock_snapshot(fresh))
-    added = materialize(_slot_rows(changes))
+    changes = stored(stock_snapshot(fresh))
+    added = stored(_slot_rows(changes))
     slot_buckets = store.touched(added, "slot_key")
     before = store.read("slots", SLOTS, slot_buckets).withColumn("old", F.lit(True))
     slots = before.unionByName(added.withColumn("old", F.lit(False)))
     batch = F.when(F.col("counts"), F.struct("batch"))
-    crowded = materialize(
+    crowded = stored(
         slots.groupBy("slot_key")
         .agg(F.count_distinct(batch).alias("now"), F.count_distinct(F.when(F.col("old"), batch)).alias("earlier"))
         .where("now > 1").select("slot_key", (F.col("earlier") < 2).alias("newly"))
@@ -104,7 +104,7 @@ def add_to_report(
     )
     if not same_settings:
         touched = touched.union(store.read("lines", LINES).select("material"))
-    touched = materialize(touched.distinct().withColumnRenamed("material", "touched"))
+    touched = stored(touched.distinct().withColumnRenamed("material", "touched"))
     line_buckets = store.touched(touched, "touched")
 
     sums = store.read("lines", LINES, line_buckets).unionByName(changes.withColumn("multi_batch_slot", F.lit(False)))

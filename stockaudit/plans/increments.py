@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockaudit.functions.joins import materialize
+from stockaudit.functions.joins import stored
 from stockaudit.operators.snapshot import sum_buckets
 from stockaudit.schema import DIMS, QTYS, SUM_TYPE
 from stockaudit.sources.buckets import TICK, Store
@@ -55,7 +55,7 @@ def merge_interval(
     fresh = store.not_added(stock, start, end)
     latest = fresh.agg(F.max("extracted_at")).first()[0]
     if latest is not None or not store.runs:
-        changes = materialize(_line_sums(fresh, "extracted_at"))
+        changes = stored(_line_sums(fresh, "extracted_at"))
         touched = store.touched(changes, "material")
         lines = store.read("lines", LINES, touched).unionByName(changes)
         store.write("lines", _line_sums(lines, "last_extracted_at"), "material", touched)
