@@ -15,6 +15,16 @@ def sum_buckets(cols: list[str] = QTYS) -> list:
     return [F.sum(c).alias(c) for c in cols]
 
 
+def by_line(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of a stock line in one partition, so that sums per line
+    need no further shuffle.
+
+    A feed in order of extraction rarely repeats a line within the part that one task
+    reads. Summing there would hold nearly every row of the part in memory and send no
+    fewer of them."""
+    return rows.repartition(*DIMS)
+
+
 def stock_snapshot(stock: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per stock line (the thirteen text columns, NULLs grouping
     together) with the thirteen bucket sums. Every posting counts, exact
@@ -23,12 +33,11 @@ def stock_snapshot(stock: DataFrame, keys: list[str] | None = None) -> DataFrame
     ``keys`` adds leading grouping columns (for example a cutoff time) so that
     several snapshots are computed in one job.
 
-    Spark aggregates partially before the shuffle, so each task sends at most
-    one row per line it has seen; the line key spans all thirteen columns, so a
-    dominant material still spreads over many partitions.
+    The line key spans all thirteen columns, so a dominant material still spreads
+    over many partitions.
     """
     keys = list(keys or [])
-    return stock.groupBy(*keys, *DIMS).agg(*sum_buckets())
+    return by_line(stock).groupBy(*keys, *DIMS).agg(*sum_buckets())
 
 
 def stock_redelivery_dedup(stock: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from builders import stock_df, stock_row
 from conftest import data_dir
 from stockaudit import jobs
 from stockaudit.operators.movements import negative_stock_periods, stock_age_fifo
+from stockaudit.operators.snapshot import stock_snapshot
 from stockaudit.plans.periods import stock_states
 
 
@@ -51,3 +52,12 @@ def test_negative_periods_bring_postings_together_by_line_once(spark):
 
 def test_stock_states_bring_postings_together_by_line_once(spark):
     assert dealt_out(stock_states(stock_df(spark, [stock_row("M1")]).withColumnRenamed("extracted_at", "at"))) == 1
+
+
+def summed_before_shuffle(df) -> bool:
+    """Whether tasks that read the postings already sum them."""
+    return "Aggregate" in plan_of(df).rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_snapshot_keeps_no_sums_while_reading(spark):
+    assert not summed_before_shuffle(stock_snapshot(stock_df(spark, [stock_row("M1")])))
