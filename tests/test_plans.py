@@ -9,6 +9,8 @@ from stockaudit import jobs
 from stockaudit.operators.movements import negative_stock_periods, stock_age_fifo
 from stockaudit.operators.snapshot import stock_snapshot
 from stockaudit.plans.periods import stock_states
+from stockaudit.schema import DIMS, QTYS
+from stockaudit.streaming.feeds import latest_versions, write_batch_partition
 
 
 def plan_of(df) -> str:
@@ -61,3 +63,9 @@ def summed_before_shuffle(df) -> bool:
 
 def test_snapshot_keeps_no_sums_while_reading(spark):
     assert not summed_before_shuffle(stock_snapshot(stock_df(spark, [stock_row("M1")])))
+
+
+def test_latest_versions_sort_nothing_while_reading(spark, tmp_path):
+    changes = str(tmp_path / "changes")
+    write_batch_partition(stock_df(spark, [stock_row("M1")]).select(*DIMS, *QTYS), 0, changes)
+    assert not summed_before_shuffle(latest_versions(spark, changes, DIMS, QTYS))
