@@ -10,7 +10,7 @@ from stockaudit.operators.movements import negative_stock_periods, stock_age_fif
 from stockaudit.operators.snapshot import stock_snapshot
 from stockaudit.plans.periods import stock_states
 from stockaudit.schema import DIMS, QTYS
-from stockaudit.streaming.feeds import latest_versions, write_batch_partition
+from stockaudit.streaming.feeds import latest_versions, stock_line_sums_stream, write_batch_partition
 
 
 def plan_of(df) -> str:
@@ -65,6 +65,10 @@ def test_snapshot_keeps_no_sums_while_reading(spark):
     assert not summed_before_shuffle(stock_snapshot(stock_df(spark, [stock_row("M1")])))
 
 
+def test_streamed_sums_keep_no_sums_while_reading(spark):
+    assert not summed_before_shuffle(stock_line_sums_stream(stock_df(spark, [stock_row("M1")])))
+
+
 def test_latest_versions_sort_nothing_while_reading(spark, tmp_path):
     changes = str(tmp_path / "changes")
     write_batch_partition(stock_df(spark, [stock_row("M1")]).select(*DIMS, *QTYS), 0, changes)
