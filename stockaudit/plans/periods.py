@@ -19,7 +19,7 @@ from stockaudit.functions.checks import ntz
 from stockaudit.operators.classify import check_columns
 from stockaudit.operators.relational import label_findings
 from stockaudit.operators.rules import distinct_allowed, line_rule_conditions, mark_allowed
-from stockaudit.operators.snapshot import stock_snapshot
+from stockaudit.operators.snapshot import by_line
 from stockaudit.schema import BATCH_KEY, BATCH_LEVEL_DIMS, COVERAGE_KEY, DIMS, QTYS, SUM_TYPE
 from stockaudit.sources.tables import allowed_categories, rule_labels
 
@@ -40,14 +40,20 @@ def stock_states(rows: DataFrame) -> DataFrame:
     known: ``at``, ``until`` (NULL for the last one), ``has_stock``, ``no_stock``,
     and ``first`` on the line's first period.
 
-    Few postings of a line share a point in time, so rows are brought together by line
-    once, before they are summed, and stay there for the running totals."""
+    The running totals are taken over single postings, and the last of those that share
+    a point in time has the sums that held from then on. So rows are sorted once, as
+    narrow as they are stored."""
     line = Window.partitionBy(*DIMS).orderBy("at")
     so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = F.struct("has_stock", "no_stock")
     return (
-        stock_snapshot(rows.repartition(*DIMS), ["at"])
-        .select("at", *DIMS, *[F.sum(q).over(so_far).cast(SUM_TYPE).alias(q) for q in QTYS])
+        by_line(rows)
+        .select(
+            "at", *DIMS,
+            *[F.sum(q).over(so_far).cast(SUM_TYPE).alias(q) for q in QTYS],
+            F.lead("at").over(line).alias("next_at"),
+        )
+        .where(~F.col("next_at").eqNullSafe(F.col("at")))
         .select(
             "at", *DIMS,
             X.is_true(X.has_stock(QTYS)).alias("has_stock"),
@@ -173,6 +179,7 @@ def finding_trend_monthly(
         .select(*DIMS, "rule_label", F.explode(changes).alias("step"))
         .select(*DIMS, "rule_label", "step.*")
         .where(F.col("month").isNotNull())
+        .repartition(*DIMS, "rule_label")
         .groupBy(*DIMS, "rule_label", "month")
         .agg(F.sum("change").alias("change"))
         .withColumn("line_change", (held > 0).cast("int") - (held > F.col("change")).cast("int"))

@@ -73,3 +73,7 @@ def test_latest_versions_sort_nothing_while_reading(spark, tmp_path):
     changes = str(tmp_path / "changes")
     write_batch_partition(stock_df(spark, [stock_row("M1")]).select(*DIMS, *QTYS), 0, changes)
     assert not summed_before_shuffle(latest_versions(spark, changes, DIMS, QTYS))
+
+
+def test_stock_states_sort_postings_without_summing_them_first(spark):
+    assert "Aggregate" not in plan_of(stock_states(stock_df(spark, [stock_row("M1")]).withColumnRenamed("extracted_at", "at")))
