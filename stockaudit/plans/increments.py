@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockaudit.functions.joins import stored
-from stockaudit.operators.snapshot import sum_buckets
+from stockaudit.operators.snapshot import by_line, sum_buckets
 from stockaudit.schema import DIMS, QTYS, SUM_TYPE
 from stockaudit.sources.buckets import TICK, Store
 
@@ -27,9 +27,9 @@ LINES = T.StructType(
 )
 
 
-def _line_sums(rows: DataFrame, latest: str) -> DataFrame:
+def line_sums(rows: DataFrame, latest: str) -> DataFrame:
     return (
-        rows.groupBy(*DIMS).agg(*sum_buckets(), F.max(latest).alias("last_extracted_at"))
+        by_line(rows).groupBy(*DIMS).agg(*sum_buckets(), F.max(latest).alias("last_extracted_at"))
         .select(*DIMS, *[F.col(q).cast(SUM_TYPE).alias(q) for q in QTYS], "last_extracted_at")
     )
 
@@ -55,10 +55,10 @@ def merge_interval(
     fresh = store.not_added(stock, start, end)
     latest = fresh.agg(F.max("extracted_at")).first()[0]
     if latest is not None or not store.runs:
-        changes = stored(_line_sums(fresh, "extracted_at"))
+        changes = stored(line_sums(fresh, "extracted_at"))
         touched = store.touched(changes, "material")
         lines = store.read("lines", LINES, touched).unionByName(changes)
-        store.write("lines", _line_sums(lines, "last_extracted_at"), "material", touched)
+        store.write("lines", line_sums(lines, "last_extracted_at"), "material", touched)
         store.commit(start, latest and latest + TICK)
     return store.publish("lines", LINES, name)
 

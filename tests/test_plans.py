@@ -8,6 +8,7 @@ from conftest import data_dir
 from stockaudit import jobs
 from stockaudit.operators.movements import negative_stock_periods, stock_age_fifo
 from stockaudit.operators.snapshot import stock_snapshot
+from stockaudit.plans.increments import line_sums
 from stockaudit.plans.periods import stock_states
 from stockaudit.schema import DIMS, QTYS
 from stockaudit.streaming.feeds import latest_versions, stock_line_sums_stream, write_batch_partition
@@ -65,6 +66,10 @@ def test_snapshot_keeps_no_sums_while_reading(spark):
     assert not summed_before_shuffle(stock_snapshot(stock_df(spark, [stock_row("M1")])))
 
 
+def test_stored_snapshot_keeps_no_sums_while_reading(spark):
+    assert not summed_before_shuffle(line_sums(stock_df(spark, [stock_row("M1")]), "extracted_at"))
+
+
 def test_streamed_sums_keep_no_sums_while_reading(spark):
     assert not summed_before_shuffle(stock_line_sums_stream(stock_df(spark, [stock_row("M1")])))
 
