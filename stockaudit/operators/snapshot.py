@@ -56,7 +56,7 @@ def zero_sum_lines(stock: DataFrame) -> DataFrame:
     non-zero quantity: postings that cancel out, which the audit sees as
     empty. ``postings`` counts the line's rows, repeats included."""
     nonzero = F.max(F.when(has_stock(QTYS), 1).otherwise(0))
-    agg = stock.groupBy(*DIMS).agg(
+    agg = by_line(stock).groupBy(*DIMS).agg(
         *sum_buckets(),
         nonzero.alias("_nonzero"),
         F.count(F.lit(1)).alias("postings"),

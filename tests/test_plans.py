@@ -7,7 +7,7 @@ from builders import stock_df, stock_row
 from conftest import data_dir
 from stockaudit import jobs
 from stockaudit.operators.movements import negative_stock_periods, stock_age_fifo
-from stockaudit.operators.snapshot import stock_snapshot
+from stockaudit.operators.snapshot import stock_snapshot, zero_sum_lines
 from stockaudit.plans.increments import line_sums
 from stockaudit.plans.periods import stock_states
 from stockaudit.schema import DIMS, QTYS
@@ -66,6 +66,10 @@ def test_snapshot_keeps_no_sums_while_reading(spark):
     assert not summed_before_shuffle(stock_snapshot(stock_df(spark, [stock_row("M1")])))
 
 
+def test_zero_sum_lines_keep_no_sums_while_reading(spark):
+    assert not summed_before_shuffle(zero_sum_lines(stock_df(spark, [stock_row("M1")])))
+
+
 def test_stored_snapshot_keeps_no_sums_while_reading(spark):
     assert not summed_before_shuffle(line_sums(stock_df(spark, [stock_row("M1")]), "extracted_at"))
 
