@@ -6,6 +6,7 @@ from __future__ import annotations
 from builders import stock_df, stock_row
 from conftest import data_dir
 from stockaudit import jobs
+from stockaudit.operators.classify import valid_batches
 from stockaudit.operators.movements import negative_stock_periods, stock_age_fifo
 from stockaudit.operators.snapshot import stock_snapshot, zero_sum_lines
 from stockaudit.plans.increments import line_sums
@@ -66,6 +67,10 @@ def test_snapshot_keeps_no_sums_while_reading(spark):
     assert not summed_before_shuffle(stock_snapshot(stock_df(spark, [stock_row("M1")])))
 
 
+def test_valid_batches_keep_no_sums_while_reading(spark):
+    assert not summed_before_shuffle(valid_batches(stock_snapshot(stock_df(spark, [stock_row("M1")]))))
+
+
 def test_zero_sum_lines_keep_no_sums_while_reading(spark):
     assert not summed_before_shuffle(zero_sum_lines(stock_df(spark, [stock_row("M1")])))
 
