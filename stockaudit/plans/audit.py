@@ -2,7 +2,7 @@
 
 Stages::
 
-    postings --filter--> --sum per line (partial + final)--> lines
+    postings --filter--> --by line--> --sum per line--> lines
     postings --distinct (slot, batch) pairs--> counts per slot --+
     lines --classify--(left join: flagged slots only)------------+--> rules 1-5, 7
     lines --(left join, broadcast)-- allowed categories ------------> rule 8

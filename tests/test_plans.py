@@ -91,3 +91,8 @@ def test_latest_versions_sort_nothing_while_reading(spark, tmp_path):
 
 def test_stock_states_sort_postings_without_summing_them_first(spark):
     assert "Aggregate" not in plan_of(stock_states(stock_df(spark, [stock_row("M1")]).withColumnRenamed("extracted_at", "at")))
+
+
+def test_adding_to_a_stored_snapshot_keeps_no_sums_while_reading(spark):
+    rows = stock_df(spark, [stock_row("M1")])
+    assert not summed_before_shuffle(line_sums(rows.unionByName(rows), "extracted_at"))
