@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from stockaudit.functions.checks import has_no_stock, has_stock
 from stockaudit.schema import DIMS, QTYS
 
+# Least number of partitions that postings are brought together in. Spark writes up to
+# this many without holding rows in memory to sort them.
+LINE_PARTITIONS = 200
+
 
 def sum_buckets(cols: list[str] = QTYS) -> list:
     """Exact decimal sums of each bucket; NULLs ignored, all NULL gives NULL.
@@ -21,8 +25,17 @@ def by_line(rows: DataFrame) -> DataFrame:
 
     A feed in order of extraction rarely repeats a line within the part that one task
     reads. Summing there would hold nearly every row of the part in memory and send no
-    fewer of them."""
-    return rows.repartition(*DIMS)
+    fewer of them.
+
+    Rows go to many partitions, which adaptive execution joins up to its advisory size.
+    So what a task sums stays the same when the feed grows, even in a session with few
+    shuffle partitions. Streams, whose state has a fixed number of partitions, and
+    sessions without adaptive execution keep the session's number."""
+    conf = rows.sparkSession.conf
+    if rows.isStreaming or conf.get("spark.sql.adaptive.enabled") != "true":
+        return rows.repartition(*DIMS)
+    partitions = max(LINE_PARTITIONS, int(conf.get("spark.sql.shuffle.partitions")))
+    return rows.hint("rebalance", partitions, *[F.col(c) for c in DIMS])
 
 
 def stock_snapshot(stock: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from builders import stock_df, stock_row
 from conftest import data_dir
+from pyspark.sql import functions as F
 from stockaudit import jobs
 from stockaudit.operators.classify import valid_batches
 from stockaudit.operators.movements import negative_stock_periods, stock_age_fifo
@@ -96,3 +97,28 @@ def test_stock_states_sort_postings_without_summing_them_first(spark):
 def test_adding_to_a_stored_snapshot_keeps_no_sums_while_reading(spark):
     rows = stock_df(spark, [stock_row("M1")])
     assert not summed_before_shuffle(line_sums(rows.unionByName(rows), "extracted_at"))
+
+
+def test_tasks_sum_no_more_lines_when_there_are_more_postings(spark):
+    small = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    }
+    before = {key: spark.conf.get(key) for key in small}
+    line = stock_df(spark, [stock_row("M1")]).drop("material")
+    largest = []
+    try:
+        for key, size in small.items():
+            spark.conf.set(key, size)
+        for lines in (5_000, 50_000):
+            postings = line.crossJoin(spark.range(2 * lines).select((F.col("id") % lines).cast("string").alias("material")))
+            parts = (
+                valid_batches(stock_snapshot(postings))
+                .groupBy(F.spark_partition_id()).agg(F.count("material"), F.sum("qty_01")).collect()
+            )
+            assert (sum(p[1] for p in parts), sum(p[2] for p in parts)) == (lines, 10 * lines)
+            largest.append(max(p[1] for p in parts))
+    finally:
+        for key, size in before.items():
+            spark.conf.set(key, size)
+    assert largest[1] < 2 * largest[0]
